@@ -333,3 +333,44 @@ def unmapped_countries(distinct: DataFrame, continents: DataFrame) -> DataFrame:
     )
     lookup = enrichment.broadcast_if_small(continents.select("Country").where(F.col("Country").isNotNull()))
     return per_country.join(lookup, on="Country", how="left_anti")
+
+
+def supplier_key_conflicts(links: DataFrame) -> DataFrame:
+    """Invoices (trimmed) tied to two or more distinct non-null suppliers.
+
+    ``Suppliers`` counts distinct supplier codes; ``Rows`` counts every row of
+    the invoice, repeated and null-supplier rows included.
+    """
+    keyed = enrichment.trimmed_supplier_links(links)
+    return (
+        keyed.groupBy(F.col("InvoiceKey").alias("InvoiceNo"))
+        .agg(
+            F.count_distinct("Fournisseur").alias("Suppliers"),
+            F.count(F.lit(1)).alias("Rows"),
+        )
+        .where(F.col("Suppliers") >= 2)
+    )
+
+
+def valid_lines_with_suppliers(valid: DataFrame, links: DataFrame) -> DataFrame:
+    """Valid lines, invoice number trimmed, once per matching supplier row (or once unmatched)."""
+    from tillroll.schemas import LINE_COLUMNS
+
+    return enrichment.attach_suppliers_trimmed(
+        valid.select(*LINE_COLUMNS, "TotalAmount"), links
+    ).select(*LINE_COLUMNS, "TotalAmount", "Fournisseur")
+
+
+def valid_lines_with_continents(valid: DataFrame, continents: DataFrame) -> DataFrame:
+    """Valid lines with their amount and continent (null when the country is not in the lookup)."""
+    from tillroll.schemas import LINE_COLUMNS
+
+    return enrichment.attach_continents(valid.select(*LINE_COLUMNS, "TotalAmount"), continents).select(
+        *LINE_COLUMNS, "TotalAmount", "Continent"
+    )
+
+
+def valid_revenue_by_continent(valid: DataFrame, continents: DataFrame) -> DataFrame:
+    """(Continent, ValidRevenue decimal), summed per country before the lookup join."""
+    joined = enrichment.attach_continents(country_totals(valid), continents, how="inner")
+    return joined.groupBy("Continent").agg(F.sum("TotalAmount").alias("ValidRevenue"))
