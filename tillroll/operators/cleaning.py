@@ -81,6 +81,21 @@ def processed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def processed_from_distinct(distinct: DataFrame) -> DataFrame:
+    """``processed_lines`` for lines that are already distinct (a stored distinct table)."""
+    valid = only_valid(fill_descriptions(complete_lines(distinct)))
+    return (
+        with_amount(valid)
+        .withColumn("YearMonth", invoice_month())
+        .withColumn("Hour", invoice_hour())
+    )
+
+
+def cancelled_from_distinct(distinct: DataFrame) -> DataFrame:
+    """``cancelled_lines`` for lines that are already distinct."""
+    return only_cancelled(fill_descriptions(complete_lines(distinct)))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Cleaned lines with ``Side``: 'valid' or 'cancelled'; nothing is dropped by the split."""
     return cleaned_lines(lines).withColumn(

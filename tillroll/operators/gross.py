@@ -88,32 +88,28 @@ def continent_gross(distinct: DataFrame, continents: DataFrame, links: DataFrame
     return joined.groupBy("Continent").agg(F.sum("Sales").alias("Sales"))
 
 
-def gross_continent_sales(distinct: DataFrame, continents: DataFrame, links: DataFrame) -> DataFrame:
-    """Gross sales per continent with a readable label."""
-    return continent_gross(distinct, continents, links).select(
+def labelled_continents(totals: DataFrame) -> DataFrame:
+    """(Continent, Sales) as Continent, TotalSales and FormattedSales."""
+    return totals.select(
         "Continent",
         to_money("Sales").alias("TotalSales"),
         sales_label(to_money("Sales")).alias("FormattedSales"),
     )
 
 
-def continent_ranking(distinct: DataFrame, continents: DataFrame, links: DataFrame) -> DataFrame:
-    """Continents by gross sales, largest first, numbered from 1 (ties by name).
+def ranked_continents(totals: DataFrame) -> DataFrame:
+    """(Continent, Sales) numbered 1, 2, ... by sales, ties by name.
 
     There is at most one row per lookup continent, so the single ordered pass
     is bounded by the lookup.
     """
-    ranked = ranking.positions(continent_gross(distinct, continents, links), "Sales", ["Continent"])
-    return ranked.orderBy("Position").select(
-        "Continent", to_money("Sales").alias("TotalSales"), "Position"
-    )
+    ranked = ranking.positions(totals, "Sales", ["Continent"])
+    return ranked.orderBy("Position").select("Continent", to_money("Sales").alias("TotalSales"), "Position")
 
 
-def continent_markers(
-    distinct: DataFrame, continents: DataFrame, links: DataFrame, points: DataFrame
-) -> DataFrame:
-    """Map markers: gross sales, position (0, 0 when unknown), radius and caption."""
-    totals = continent_gross(distinct, continents, links).withColumn("TotalSales", to_money("Sales"))
+def markers(totals: DataFrame, points: DataFrame) -> DataFrame:
+    """Map markers from (Continent, Sales): position (0, 0 when unknown), radius and caption."""
+    totals = totals.withColumn("TotalSales", to_money("Sales"))
     lookup = enrichment.broadcast_if_small(points.select("Continent", "Latitude", "Longitude"))
     return totals.join(lookup, on="Continent", how="left").select(
         "Continent",
@@ -125,6 +121,23 @@ def continent_markers(
     )
 
 
+def gross_continent_sales(distinct: DataFrame, continents: DataFrame, links: DataFrame) -> DataFrame:
+    """Gross sales per continent with a readable label."""
+    return labelled_continents(continent_gross(distinct, continents, links))
+
+
+def continent_ranking(distinct: DataFrame, continents: DataFrame, links: DataFrame) -> DataFrame:
+    """Continents by gross sales, largest first, numbered from 1 (ties by name)."""
+    return ranked_continents(continent_gross(distinct, continents, links))
+
+
+def continent_markers(
+    distinct: DataFrame, continents: DataFrame, links: DataFrame, points: DataFrame
+) -> DataFrame:
+    """Map markers per continent from gross sales."""
+    return markers(continent_gross(distinct, continents, links), points)
+
+
 def product_gross(distinct: DataFrame, links: DataFrame) -> DataFrame:
     totals = gross_totals(
         distinct, links, [("StockCode", F.col("StockCode")), ("Description", F.col("Description"))]
@@ -141,7 +154,12 @@ def gross_product_sales(distinct: DataFrame, links: DataFrame) -> DataFrame:
 
 def top_products(distinct: DataFrame, links: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` products with the highest gross sales, with labels."""
-    top = ranking.top_rows(product_gross(distinct, links), "Sales", ["StockCode", "Description"], k)
+    return top_product_rows(product_gross(distinct, links), k)
+
+
+def top_product_rows(products: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best of (StockCode, Description, Sales), ties by code then name, labelled."""
+    top = ranking.top_rows(products, "Sales", ["StockCode", "Description"], k)
     return top.select(
         "StockCode",
         "Description",
@@ -157,7 +175,11 @@ def gross_monthly_series(distinct: DataFrame, links: DataFrame) -> DataFrame:
     the first and last month of the monthly totals, so its size is the span in
     months, not the number of lines.
     """
-    monthly = gross_totals(distinct, links, [("Month", month_start())])
+    return month_series(gross_totals(distinct, links, [("Month", month_start())]))
+
+
+def month_series(monthly: DataFrame) -> DataFrame:
+    """(Month, Sales) filled from the first to the last month, empty months as 0."""
     span = monthly.agg(F.min("Month").alias("lo"), F.max("Month").alias("hi"))
     calendar = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("Month")
@@ -171,6 +193,14 @@ def gross_monthly_series(distinct: DataFrame, links: DataFrame) -> DataFrame:
     ).orderBy("InvoiceDate")
 
 
+def line_totals(lines: DataFrame, groups: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Exact ``Sales`` per group over gross line copies that are already repeated per supplier."""
+    names = [n for n, _ in groups]
+    return lines.select("TotalSales", *[e.alias(n) for n, e in groups]).groupBy(*names).agg(
+        money_total("TotalSales").alias("Sales")
+    )
+
+
 def gross_vs_valid_by_continent(
     valid_by_continent: DataFrame, distinct: DataFrame, continents: DataFrame, links: DataFrame
 ) -> DataFrame:
