@@ -20,15 +20,22 @@ from tillroll.functions import invoice_key
 BROADCAST_ROW_LIMIT = 200_000
 
 
+_proven_small: dict[tuple[str, int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
 
     The proof is a bounded count (it stops after ``max_rows + 1`` rows), run on
-    the lookup alone.
+    the lookup alone; it is remembered per Spark application and lookup plan,
+    so a lookup read by many reports is counted once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _proven_small.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _proven_small[key] = small
+    return F.broadcast(df) if small else df
 
 
 def attach_continents(

@@ -67,38 +67,62 @@ def _rank_targets(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
     )
 
 
-def exact_quantiles(
-    values: DataFrame, probs: Sequence[float] = QUARTILES, partitions: int | None = None
-) -> DataFrame:
-    """Exact, linearly interpolated quantiles per ``ColumnName`` of (ColumnName, Value) rows.
-
-    The value at position (n - 1) p of the sorted values, counting from 0,
-    interpolated between its neighbours: 1, 2, 3, 4 give 1.75, 2.5, 3.25.
-
-    Distributed selection instead of one task per column:
-
-    1. count each distinct value (combined map-side, so repeated values cost
-       nothing);
-    2. range-partition the distinct values by (column, value) and checkpoint
-       them, fixing which range each value falls in;
-    3. sum counts per range (a table of at most partitions x columns rows) and
-       turn them into running offsets;
-    4. keep only the ranges holding a wanted rank and walk their values in
-       order to read the value at that rank.
-
-    Only the few ranges holding a wanted rank are ever sorted, each the size
-    of one shuffle partition.  Returns (ColumnName, p, Value).
+def value_counts(values: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(ColumnName, Value, cnt, part): distinct values with their counts, in value ranges.
+
+    Counting combines map-side, so repeated values cost nothing past the
+    first task.  The distinct values are range-partitioned by (column, value)
+    and checkpointed to the session's checkpoint folder, which fixes the range
+    (``part``) of every value and lets several summaries read one stored table
+    instead of recomputing the input.
     """
     spark = values.sparkSession
     require_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = values.groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("cnt"))
-    ranged = (
+    return (
         distinct.repartitionByRange(parts, "ColumnName", "Value")
         .withColumn("part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    ranges = ranged.groupBy("ColumnName", "part").agg(
+
+
+def moments(counted: DataFrame) -> DataFrame:
+    """Count, Mean, StdDev (sample, two-pass), Min and Max per column from value counts."""
+    first = counted.groupBy("ColumnName").agg(
+        F.sum("cnt").alias("Count"),
+        (F.sum(F.col("Value") * F.col("cnt")) / F.sum("cnt")).alias("Mean"),
+        F.min("Value").alias("Min"),
+        F.max("Value").alias("Max"),
+    )
+    spread = (
+        counted.join(F.broadcast(first.select("ColumnName", "Mean")), on="ColumnName")
+        .groupBy("ColumnName")
+        .agg(F.sum(F.col("cnt") * (F.col("Value") - F.col("Mean")) ** 2).alias("ss"))
+    )
+    return first.join(spread, on="ColumnName").select(
+        "ColumnName",
+        F.col("Count").cast("bigint").alias("Count"),
+        "Mean",
+        F.when(F.col("Count") >= 2, F.sqrt(F.col("ss") / (F.col("Count") - 1))).alias("StdDev"),
+        "Min",
+        "Max",
+    )
+
+
+def exact_quantiles(counted: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """Exact, linearly interpolated quantiles per column from ``value_counts`` output.
+
+    The value at position (n - 1) p of the sorted values, counting from 0,
+    interpolated between its neighbours: 1, 2, 3, 4 give 1.75, 2.5, 3.25.
+
+    Distributed selection instead of one task per column: counts are summed
+    per value range (a table of at most ranges x columns rows) and turned into
+    running offsets; only the ranges holding a wanted rank are then walked in
+    value order, each the size of one shuffle partition.  Returns
+    (ColumnName, p, Value).
+    """
+    ranges = counted.groupBy("ColumnName", "part").agg(
         F.sum("cnt").alias("rcnt"), F.min("Value").alias("rmin")
     )
     by_column = Window.partitionBy("ColumnName").orderBy("rmin")
@@ -113,9 +137,8 @@ def exact_quantiles(
     ).select("ColumnName", "part", "p", "rank", "start")
     chosen = located.select("ColumnName", "part").distinct()
     in_order = Window.partitionBy("ColumnName", "part").orderBy("Value")
-    walked = (
-        ranged.join(F.broadcast(chosen), on=["ColumnName", "part"])
-        .withColumn("upto", F.sum("cnt").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    walked = counted.join(F.broadcast(chosen), on=["ColumnName", "part"]).withColumn(
+        "upto", F.sum("cnt").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
     at_rank = walked.join(F.broadcast(located), on=["ColumnName", "part"]).where(
         (F.col("rank") - F.col("start") < F.col("upto"))
@@ -151,21 +174,19 @@ def numeric_profile_columns(processed: DataFrame) -> dict[str, Column]:
 
 
 def profile_numeric(df: DataFrame, columns: Mapping[str, Column], no_deviation: Sequence[str] = ()) -> DataFrame:
-    """Count, Mean, StdDev (sample), Min, Q1, Median, Q3, Max per column over non-null values."""
-    values = long_values(df, columns)
-    stats = values.groupBy("ColumnName").agg(
-        F.count(F.lit(1)).alias("Count"),
-        F.avg("Value").alias("Mean"),
-        F.stddev_samp("Value").alias("StdDev"),
-        F.min("Value").alias("Min"),
-        F.max("Value").alias("Max"),
-    )
-    stats = stats.withColumn(
+    """Count, Mean, StdDev (sample), Min, Q1, Median, Q3, Max per column over non-null values.
+
+    The input is read once, into the checkpointed value counts; every
+    statistic is computed from those.
+    """
+    counted = value_counts(long_values(df, columns))
+    stats = moments(counted).withColumn(
         "StdDev",
-        F.when(F.col("ColumnName").isin(list(no_deviation)) | (F.col("Count") < 2), F.lit(None).cast("double"))
-        .otherwise(F.col("StdDev")),
+        F.when(F.col("ColumnName").isin(list(no_deviation)), F.lit(None).cast("double")).otherwise(
+            F.col("StdDev")
+        ),
     )
-    quartiles = _quartile_columns(exact_quantiles(values))
+    quartiles = _quartile_columns(exact_quantiles(counted))
     return stats.join(quartiles, on="ColumnName", how="left").select(
         "ColumnName", "Count", "Mean", "StdDev", "Min", "Q1", "Median", "Q3", "Max"
     )
