@@ -41,8 +41,8 @@ def test_json_records_round_trip(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="json-"), "enriched")
     enriched = lines_df(spark, LINES).selectExpr("*", "CAST(NULL AS STRING) AS Continent", "'F1' AS Fournisseur")
     sinks.write_json_records(enriched, out)
-    text = open([os.path.join(out, f) for f in os.listdir(out) if f.endswith(".json")][0]).read()
-    assert '"Country":null' in text or '"CustomerID":null' in text
+    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".json"))
+    assert '"Country":null' in text and '"CustomerID":null' in text and '"Continent":null' in text
     back = json_records.read_json_records(spark, out, array_files=False)
     assert _rows(back) == _rows(enriched)
 
@@ -124,3 +124,31 @@ def test_workbook_landing_is_incremental_and_rejects_bad_headers(spark):
     second = workbooks.land_workbooks(spark, source, target)
     assert second.count() == 2
     assert second.where("InvoiceNo = 'C536366' AND CustomerID IS NULL AND Description IS NULL").count() == 1
+
+
+def test_store_clean_transactions_reports_counts(spark):
+    from tillroll.plans.cleaning import store_clean_transactions
+
+    out = os.path.join(tempfile.mkdtemp(prefix="clean-"), "cleaned")
+    raw = lines_df(spark, LINES + [LINES[0], LINES[0]])
+    stored = store_clean_transactions(raw, out)
+    assert (stored.rows_loaded, stored.duplicates_removed, stored.incomplete_dropped) == (5, 2, 1)
+    assert spark.read.parquet(stored.valid_path).count() == 1
+    assert spark.read.parquet(stored.cancelled_path).count() == 1
+
+
+def test_missing_required_column_fails_the_read(spark):
+    from tillroll.schemas import MissingColumnsError
+    from tillroll.sources.tables import read_parquet_table
+
+    folder = tempfile.mkdtemp(prefix="narrow-")
+    lines_df(spark, LINES).drop("Country").write.mode("overwrite").parquet(folder)
+    with pytest.raises(MissingColumnsError):
+        read_parquet_table(spark, folder, schemas.INVOICE_LINES, "invoice lines")
+
+
+def test_batch_workbook_read(spark):
+    folder = tempfile.mkdtemp(prefix="wb-")
+    _workbook(os.path.join(folder, "a.xlsx"), [["1", "A", "X", 1, 40513.0, 1.0, 5, "France"]])
+    rows = [tuple(r) for r in workbooks.read_workbooks(spark, folder).collect()]
+    assert rows == [("1", "A", "X", 1, ts("2010-12-01 00:00"), 1.0, 5, "France")]

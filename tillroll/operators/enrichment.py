@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import invoice_key
+from tillroll.functions import invoice_key, money_total, weighted_money_total
 
 # Largest lookup, in rows, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
@@ -122,8 +122,6 @@ def supplier_revenue(
     lines weighs no more than any other.  Returns ``groups``, ``Fournisseur``
     and ``Revenue`` (exact decimal).
     """
-    from tillroll.functions import money_total, weighted_money_total
-
     per_invoice = (
         amounts.withColumn("InvoiceKey", invoice_key("InvoiceNo"))
         .where(F.col("InvoiceKey").isNotNull())
