@@ -65,18 +65,32 @@ def gross_sales_lines(distinct: DataFrame, continents: DataFrame, links: DataFra
     )
 
 
-def gross_totals(distinct: DataFrame, links: DataFrame, groups: Sequence[tuple[str, Column]]) -> DataFrame:
+def gross_totals(
+    distinct: DataFrame,
+    links: DataFrame,
+    groups: Sequence[tuple[str, Column]],
+    per_invoice_first: bool = True,
+) -> DataFrame:
     """Exact gross sales per ``groups`` (name, expression over a gross line), as ``Sales``.
 
-    Lines are summed per invoice and group, weighted by the invoice's supplier
-    rows, then summed per group.
+    Each line counts once per supplier row of its invoice.  With
+    ``per_invoice_first`` lines are summed per invoice and group before the
+    join with the supplier counts, which shrinks the join when groups are
+    coarse (country, month); for fine groups (one product per line) the lines
+    join directly, saving a shuffle that would not reduce anything.
     """
     names = [n for n, _ in groups]
     lines = positive_lines(distinct).select("InvoiceNo", "TotalSales", *[e.alias(n) for n, e in groups])
-    per_invoice = lines.groupBy("InvoiceNo", *names).agg(money_total("TotalSales").alias("Sales"))
-    weighted = per_invoice.join(enrichment.supplier_copies(links), on="InvoiceNo", how="left")
+    copies = enrichment.supplier_copies(links)
+    if per_invoice_first:
+        per_invoice = lines.groupBy("InvoiceNo", *names).agg(money_total("TotalSales").alias("Sales"))
+        weighted = per_invoice.join(copies, on="InvoiceNo", how="left")
+        amount = "Sales"
+    else:
+        weighted = lines.join(copies, on="InvoiceNo", how="left")
+        amount = "TotalSales"
     return weighted.groupBy(*names).agg(
-        weighted_money_total("Sales", F.coalesce(F.col("Copies"), F.lit(1))).alias("Sales")
+        weighted_money_total(amount, F.coalesce(F.col("Copies"), F.lit(1))).alias("Sales")
     )
 
 
@@ -140,7 +154,10 @@ def continent_markers(
 
 def product_gross(distinct: DataFrame, links: DataFrame) -> DataFrame:
     totals = gross_totals(
-        distinct, links, [("StockCode", F.col("StockCode")), ("Description", F.col("Description"))]
+        distinct,
+        links,
+        [("StockCode", F.col("StockCode")), ("Description", F.col("Description"))],
+        per_invoice_first=False,
     )
     return ranking.non_null_keys(totals, ["StockCode", "Description"])
 

@@ -371,3 +371,38 @@ def valid_revenue_by_continent(valid: DataFrame, continents: DataFrame) -> DataF
     """(Continent, ValidRevenue decimal), summed per country before the lookup join."""
     joined = enrichment.attach_continents(country_totals(valid), continents, how="inner")
     return joined.groupBy("Continent").agg(F.sum("TotalAmount").alias("ValidRevenue"))
+
+
+def customer_sales(valid: DataFrame) -> DataFrame:
+    """Per customer: invoices, lines, revenue and first and last purchase time.
+
+    Invoices are distinct non-null invoice numbers; the distinct count is
+    planned in two aggregation steps, so a trade customer with a third of all
+    lines is still combined map-side.
+    """
+    return (
+        valid.groupBy("CustomerID")
+        .agg(
+            F.count_distinct("InvoiceNo").alias("Invoices"),
+            F.count(F.lit(1)).alias("Lines"),
+            money_total("TotalAmount").alias("TotalAmount"),
+            F.min("InvoiceDate").alias("FirstPurchase"),
+            F.max("InvoiceDate").alias("LastPurchase"),
+        )
+        .withColumn("TotalAmount", to_money("TotalAmount"))
+    )
+
+
+def invoice_sizes(valid: DataFrame) -> DataFrame:
+    """Per invoice number (non-null): lines, units, revenue and its first line's time."""
+    return (
+        ranking.non_null_keys(valid, ["InvoiceNo"])
+        .groupBy("InvoiceNo")
+        .agg(
+            F.count(F.lit(1)).alias("Lines"),
+            F.sum("Quantity").cast("bigint").alias("Units"),
+            money_total("TotalAmount").alias("TotalAmount"),
+            F.min("InvoiceDate").alias("InvoiceDate"),
+        )
+        .withColumn("TotalAmount", to_money("TotalAmount"))
+    )

@@ -202,3 +202,27 @@ SELECT strftime(InvoiceDate, '%Y-%m') AS YearMonth, count(*) AS CancelledLines,
        CAST(sum(-Quantity) AS BIGINT) AS CancelledUnits
 FROM cancelled GROUP BY 1
 """
+
+
+def customer_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices, lines, revenue and first and last purchase per customer."""
+    return reports.customer_sales(valid_lines(spark, folder))
+
+
+CUSTOMER_SALES_SQL = WITH_CLEANED + f"""
+SELECT CustomerID, count(DISTINCT InvoiceNo) AS Invoices, count(*) AS Lines,
+       {money('TotalAmount')} AS TotalAmount, min(InvoiceDate) AS FirstPurchase, max(InvoiceDate) AS LastPurchase
+FROM valid GROUP BY CustomerID
+"""
+
+
+def invoice_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and revenue per valid invoice."""
+    return reports.invoice_sizes(valid_lines(spark, folder))
+
+
+INVOICE_SIZES_SQL = WITH_CLEANED + f"""
+SELECT InvoiceNo, count(*) AS Lines, CAST(sum(Quantity) AS BIGINT) AS Units, {money('TotalAmount')} AS TotalAmount,
+       min(InvoiceDate) AS InvoiceDate
+FROM valid WHERE InvoiceNo IS NOT NULL GROUP BY InvoiceNo
+"""

@@ -8,6 +8,7 @@ executors can reach.  Library code never picks a machine-local folder itself.
 from __future__ import annotations
 
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +25,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; fails clearly when none is set."""
+    """The session's checkpoint folder.
+
+    When the session names none, a folder under the session's warehouse
+    location (``spark.sql.warehouse.dir``, the storage its tables live in) is
+    used and set as the checkpoint folder, with a warning.
+    """
     folder = checkpoint_dir(spark)
     if not folder:
-        raise NoCheckpointFolder(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise NoCheckpointFolder(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
+            )
+        folder = f"{warehouse.rstrip('/')}/_checkpoints"
+        warnings.warn(f"spark.checkpoint.dir is not set; using {folder}", stacklevel=2)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
