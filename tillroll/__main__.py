@@ -18,7 +18,9 @@ from pyspark.sql import SparkSession
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("tillroll").getOrCreate()
+    from tillroll.session import get_session
+
+    return get_session("tillroll")
 
 
 def main(argv: list[str] | None = None) -> int:
