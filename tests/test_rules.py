@@ -189,3 +189,13 @@ def test_runs_are_repeatable(spark):
     a = reports.country_sales(cleaning.processed_lines(lines_df(spark, rows))).collect()
     b = reports.country_sales(cleaning.processed_lines(lines_df(spark, rows).repartition(5))).collect()
     assert a == b
+
+
+def test_parse_invoice_dates(spark):
+    from tillroll.functions import parse_invoice_dates
+
+    df = spark.createDataFrame([("2010-12-01 08:26",), ("2010-12-01T08:26:00",)], "s string")
+    got = [r[0] for r in df.select(parse_invoice_dates("s")).collect()]
+    assert got == [dt.datetime(2010, 12, 1, 8, 26)] * 2
+    other = spark.createDataFrame([("01/12/2010 08:26",)], "s string")
+    assert other.select(parse_invoice_dates("s", "dd/MM/yyyy HH:mm")).first()[0] == dt.datetime(2010, 12, 1, 8, 26)

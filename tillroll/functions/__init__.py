@@ -6,11 +6,12 @@ from tillroll.functions.dates import (
     invoice_month,
     month_label,
     month_start,
+    parse_invoice_dates,
     to_epoch_millis,
 )
 from tillroll.functions.labels import marker_caption, marker_radius, sales_label
 from tillroll.functions.money import line_amount, money_total, to_money, weighted_money_total
-from tillroll.functions.numbers import is_unreadable, read_number, read_whole_number
+from tillroll.functions.numbers import is_unreadable, read_number, read_number_or_zero, read_whole_number
 from tillroll.functions.predicates import is_cancelled
 from tillroll.functions.text import UNICODE_WHITESPACE, invoice_key, normalize_description, strip_text
 
@@ -29,7 +30,9 @@ __all__ = [
     "month_label",
     "month_start",
     "normalize_description",
+    "parse_invoice_dates",
     "read_number",
+    "read_number_or_zero",
     "read_whole_number",
     "sales_label",
     "strip_text",

@@ -44,3 +44,14 @@ def month_label(month: Column | str) -> Column:
 def invoice_hour(ts: Column | str = "InvoiceDate") -> Column:
     """Hour of day, 0 to 23."""
     return F.hour(_col(ts))
+
+
+def parse_invoice_dates(text: Column | str, pattern: str | None = None) -> Column:
+    """Date-time text to a zone-less timestamp ('2010-12-01 08:26' or ISO forms).
+
+    With ``pattern`` (a Spark datetime pattern) other layouts are read.  Text
+    that does not parse is an error, so bad dates stop the job rather than
+    vanish.
+    """
+    c = _col(text)
+    return F.to_timestamp_ntz(c, F.lit(pattern)) if pattern else c.cast("timestamp_ntz")

@@ -139,9 +139,22 @@ def description_totals(valid: DataFrame, groups: list[str] | None = None) -> Dat
 
 
 def in_country(valid: DataFrame, country: str) -> DataFrame:
+    """Lines of one country, compared exactly."""
     return valid.where(F.col("Country") == F.lit(country))
 
 
+def in_country_year(valid: DataFrame, country: str, year: int) -> DataFrame:
+    """Lines of one country dated within one calendar year.
+
+    The year is a half-open range of zone-less times, so the filter reaches
+    the Parquet scan (a ``year(...) = y`` test would not).
+    """
+    start = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    ts = F.col("InvoiceDate")
+    return in_country(valid, country).where((ts >= start) & (ts < end))
+
+
 def country_product_sales(valid: DataFrame, country: str = "France") -> DataFrame:
     """Revenue per description among one country's lines."""
     return _money_out(description_totals(in_country(valid, country)), "TotalAmount")
@@ -231,15 +244,8 @@ def supplier_ranking(valid: DataFrame, links: DataFrame) -> DataFrame:
 def supplier_ranking_country_year(
     valid: DataFrame, links: DataFrame, country: str = "United Kingdom", year: int = 2011
 ) -> DataFrame:
-    """The supplier ranking over one country's lines dated within one calendar year.
-
-    The year is a half-open date range, so the filter reaches the scan.
-    """
-    start = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
-    end = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
-    ts = F.col("InvoiceDate")
-    lines = valid.where((F.col("Country") == F.lit(country)) & (ts >= start) & (ts < end))
-    return supplier_ranking(lines, links)
+    """The supplier ranking over one country's lines dated within one calendar year."""
+    return supplier_ranking(in_country_year(valid, country, year), links)
 
 
 def supplier_monthly_sales(valid: DataFrame, links: DataFrame) -> DataFrame:
