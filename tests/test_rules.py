@@ -26,6 +26,7 @@ T = ts("2011-03-01 09:00")
 
 
 def line(inv="1", code="A", desc="X", qty=1, when=T, price=1.0, cust=1, country="France"):
+    """A made-up invoice line for the tests."""
     return (inv, code, desc, qty, when, price, cust, country)
 
 

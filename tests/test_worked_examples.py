@@ -1,8 +1,4 @@
-"""The eight example cases of the original unit tests, restated on Spark.
-
-The reporting fixture is used in its repaired form: invoice numbers and stock
-codes in their own columns, so suppliers can match.
-"""
+"""Worked examples of cleaning and reporting on a few made-up invoice lines."""
 
 from __future__ import annotations
 
@@ -11,7 +7,7 @@ import pytest
 from tests.helpers import lines_df, links_df, ts
 from tillroll.operators import cleaning, reports
 
-# Cleaning fixture: a cancelled anonymous line and an exact duplicate.
+# Made-up lines for the test: a cancelled anonymous line and an exact duplicate.
 CLEANING_ROWS = [
     ("536365", "85123A", "HOLDER", 6, ts("2010-12-01 08:26"), 2.55, 17850, "United Kingdom"),
     ("536366", "71053", "ORNAMENT", 6, ts("2010-12-01 08:28"), 3.39, 17850, "United Kingdom"),
@@ -20,6 +16,7 @@ CLEANING_ROWS = [
     ("536368", "84029G", "BOTTLE", 8, ts("2010-12-01 08:34"), 3.39, 13047, "France"),
 ]
 
+# Made-up lines and supplier links for the reports.
 REPORT_ROWS = [
     ("536365", "85123A", "Product A", 10, ts("2010-12-01 08:26"), 2.5, 17850, "France"),
     ("536366", "71053", "Product B", 5, ts("2010-12-01 08:28"), 5.0, 17851, "United Kingdom"),
