@@ -152,3 +152,14 @@ def test_batch_workbook_read(spark):
     _workbook(os.path.join(folder, "a.xlsx"), [["1", "A", "X", 1, 40513.0, 1.0, 5, "France"]])
     rows = [tuple(r) for r in workbooks.read_workbooks(spark, folder).collect()]
     assert rows == [("1", "A", "X", 1, ts("2010-12-01 00:00"), 1.0, 5, "France")]
+
+
+def test_workbook_decoding_in_chunks_and_broken_files():
+    folder = tempfile.mkdtemp(prefix="wb-chunks-")
+    path = os.path.join(folder, "a.xlsx")
+    _workbook(path, [[str(i), "A", "X", 1, 40513.0, 1.0, 5, "France"] for i in range(5)])
+    frames = list(workbooks.decode_workbook(path, open(path, "rb").read(), chunk=2))
+    assert [len(f) for f in frames] == [2, 2, 1]
+    # Deliberately corrupted bytes, made up for the test.
+    broken = list(workbooks.decode_workbook("broken.xlsx", b"not a zip file"))
+    assert len(broken) == 1 and broken[0]["_error"][0].startswith("BadZipFile")

@@ -95,6 +95,7 @@ def moments(counted: DataFrame) -> DataFrame:
         F.min("Value").alias("Min"),
         F.max("Value").alias("Max"),
     )
+    # One mean per profiled column: the broadcast is bounded by the column count.
     spread = (
         counted.join(F.broadcast(first.select("ColumnName", "Mean")), on="ColumnName")
         .groupBy("ColumnName")
@@ -135,6 +136,7 @@ def exact_quantiles(counted: DataFrame, probs: Sequence[float] = QUARTILES) -> D
     located = wanted.join(ranges, on="ColumnName").where(
         (F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("rcnt"))
     ).select("ColumnName", "part", "p", "rank", "start")
+    # At most columns x wanted ranks rows: bounded by the request, not the data.
     chosen = located.select("ColumnName", "part").distinct()
     in_order = Window.partitionBy("ColumnName", "part").orderBy("Value")
     walked = counted.join(F.broadcast(chosen), on=["ColumnName", "part"]).withColumn(
