@@ -47,3 +47,10 @@ def test_supplier_join_moves_invoices_not_lines(spark, tiny_folder):
     # The join is keyed by invoice, and lines are summed per invoice before it.
     assert "Left keys [1]: [InvoiceKey" in plan
     assert "Keys [1]: [InvoiceKey" in plan and "InvoiceRevenue" in plan
+
+
+def test_whole_row_distinct_combines_before_the_shuffle(spark, tiny_folder):
+    plan = plan_of(sales.country_sales(spark, tiny_folder))
+    # A partial and a final aggregate on all eight columns around one exchange.
+    assert plan.count("Keys [8]") == 2
+    assert "hashpartitioning(Quantity" in plan
