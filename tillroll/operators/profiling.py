@@ -8,6 +8,7 @@ task: see ``exact_quantiles``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,24 +50,6 @@ def table_overview(df: DataFrame) -> DataFrame:
     )
 
 
-def _rank_targets(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """(ColumnName, p, lo, hi, frac): 0-based ranks around position (n - 1) * p."""
-    rows = []
-    for p in probs:
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        rows.append(
-            F.struct(
-                F.lit(float(p)).alias("p"),
-                F.floor(pos).cast("bigint").alias("lo"),
-                F.ceil(pos).cast("bigint").alias("hi"),
-                (pos - F.floor(pos)).alias("frac"),
-            )
-        )
-    return counts.select("ColumnName", F.explode(F.array(*rows)).alias("t")).select(
-        "ColumnName", "t.p", "t.lo", "t.hi", "t.frac"
-    )
-
-
 def value_counts(values: DataFrame, partitions: int | None = None) -> DataFrame:
     """(ColumnName, Value, cnt, part): distinct values with their counts, in value ranges.
 
@@ -111,6 +94,35 @@ def moments(counted: DataFrame) -> DataFrame:
     )
 
 
+def _locate_ranks(ranges: list, probs: Sequence[float]) -> tuple[list[tuple], list[tuple]]:
+    """From per-range counts, the ranks each quantile needs and the range holding each.
+
+    ``ranges`` holds (ColumnName, part, rcnt, rmin) rows, at most ranges x
+    columns of them.  Returns targets (ColumnName, p, lo, hi, frac) and located
+    ranks (ColumnName, part, rank, start).
+    """
+    by_column: dict[str, list] = {}
+    for r in ranges:
+        by_column.setdefault(r.ColumnName, []).append(r)
+    targets, located = [], set()
+    for column, rows in by_column.items():
+        rows.sort(key=lambda r: r.rmin)
+        starts, total = [], 0
+        for r in rows:
+            starts.append((r.part, total, r.rcnt))
+            total += r.rcnt
+        for p in probs:
+            pos = (total - 1) * float(p)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            targets.append((column, float(p), lo, hi, pos - lo))
+            for rank in (lo, hi):
+                for part, start, cnt in starts:
+                    if start <= rank < start + cnt:
+                        located.add((column, part, rank, start))
+                        break
+    return targets, sorted(located)
+
+
 def exact_quantiles(counted: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
     """Exact, linearly interpolated quantiles per column from ``value_counts`` output.
 
@@ -118,39 +130,38 @@ def exact_quantiles(counted: DataFrame, probs: Sequence[float] = QUARTILES) -> D
     interpolated between its neighbours: 1, 2, 3, 4 give 1.75, 2.5, 3.25.
 
     Distributed selection instead of one task per column: counts are summed
-    per value range (a table of at most ranges x columns rows) and turned into
-    running offsets; only the ranges holding a wanted rank are then walked in
-    value order, each the size of one shuffle partition.  Returns
-    (ColumnName, p, Value).
+    per value range, a summary of at most ranges x columns rows, from which
+    the ranks each quantile needs and the ranges holding them follow.  Only
+    those ranges are then walked in value order, each the size of one shuffle
+    partition.  Returns (ColumnName, p, Value).
     """
-    ranges = counted.groupBy("ColumnName", "part").agg(
-        F.sum("cnt").alias("rcnt"), F.min("Value").alias("rmin")
-    )
-    by_column = Window.partitionBy("ColumnName").orderBy("rmin")
-    ranges = ranges.withColumn("start", F.sum("rcnt").over(by_column) - F.col("rcnt"))
-    counts = ranges.groupBy("ColumnName").agg(F.sum("rcnt").alias("n"))
-    targets = _rank_targets(counts, probs)
-    wanted = targets.select("ColumnName", "p", F.col("lo").alias("rank")).unionByName(
-        targets.select("ColumnName", "p", F.col("hi").alias("rank"))
-    ).distinct()
-    located = wanted.join(ranges, on="ColumnName").where(
-        (F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("rcnt"))
-    ).select("ColumnName", "part", "p", "rank", "start")
-    # At most columns x wanted ranks rows: bounded by the request, not the data.
-    chosen = located.select("ColumnName", "part").distinct()
+    spark = counted.sparkSession
+    ranges = (
+        counted.groupBy("ColumnName", "part")
+        .agg(F.sum("cnt").alias("rcnt"), F.min("Value").alias("rmin"))
+        .collect()
+    )
+    targets, located = _locate_ranks(ranges, probs)
+    target_df = spark.createDataFrame(targets, "ColumnName string, p double, lo long, hi long, frac double")
+    if not located:
+        return target_df.select("ColumnName", "p", F.lit(None).cast("double").alias("Value")).limit(0)
+    # Both tables are bounded by columns x wanted ranks, not by the data.
+    located_df = spark.createDataFrame(located, "ColumnName string, part int, rank long, start long")
+    chosen = F.broadcast(located_df.select("ColumnName", "part").distinct())
     in_order = Window.partitionBy("ColumnName", "part").orderBy("Value")
-    walked = counted.join(F.broadcast(chosen), on=["ColumnName", "part"]).withColumn(
+    walked = counted.join(chosen, on=["ColumnName", "part"]).withColumn(
         "upto", F.sum("cnt").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    at_rank = walked.join(F.broadcast(located), on=["ColumnName", "part"]).where(
+    at_rank = walked.join(F.broadcast(located_df), on=["ColumnName", "part"]).where(
         (F.col("rank") - F.col("start") < F.col("upto"))
         & (F.col("rank") - F.col("start") >= F.col("upto") - F.col("cnt"))
-    ).select("ColumnName", "p", "rank", "Value")
-    lo = at_rank.select("ColumnName", "p", F.col("rank").alias("lo"), F.col("Value").alias("vlo"))
-    hi = at_rank.select("ColumnName", "p", F.col("rank").alias("hi"), F.col("Value").alias("vhi"))
+    ).select("ColumnName", "rank", "Value")
+    lo = at_rank.select("ColumnName", F.col("rank").alias("lo"), F.col("Value").alias("vlo"))
+    hi = at_rank.select("ColumnName", F.col("rank").alias("hi"), F.col("Value").alias("vhi"))
     return (
-        targets.join(lo, on=["ColumnName", "p", "lo"])
-        .join(hi, on=["ColumnName", "p", "hi"])
+        F.broadcast(target_df)
+        .join(lo, on=["ColumnName", "lo"])
+        .join(hi, on=["ColumnName", "hi"])
         .select("ColumnName", "p", (F.col("vlo") + (F.col("vhi") - F.col("vlo")) * F.col("frac")).alias("Value"))
     )
 
