@@ -412,3 +412,46 @@ def invoice_sizes(valid: DataFrame) -> DataFrame:
         )
         .withColumn("TotalAmount", to_money("TotalAmount"))
     )
+
+
+def supplier_cancellations(cancelled: DataFrame, links: DataFrame) -> DataFrame:
+    """Cancelled lines and cancelled value per supplier, matched by trimmed invoice number.
+
+    Like the revenue rankings, lines are first reduced to one row per invoice
+    and weighted by the invoice's supplier rows.  ``CancelledValue`` is minus
+    the summed amounts, so cancelled sales show as a positive value.
+    """
+    per_invoice = (
+        cancelled.withColumn("InvoiceKey", invoice_key("InvoiceNo"))
+        .groupBy("InvoiceKey")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            money_total(-(F.col("Quantity") * F.col("UnitPrice"))).alias("value"),
+        )
+    )
+    matched = per_invoice.join(enrichment.supplier_shares(links), on="InvoiceKey", how="inner")
+    return matched.groupBy("Fournisseur").agg(
+        F.sum(F.col("lines") * F.col("Links")).cast("bigint").alias("CancelledLines"),
+        to_money(F.sum(F.col("value") * F.col("Links"))).alias("CancelledValue"),
+    )
+
+
+def channel_monthly_sales(valid: DataFrame, feed_valid: DataFrame) -> DataFrame:
+    """Revenue per month from the order workbooks beside the web-shop feed.
+
+    ``valid`` are valid invoice lines with ``TotalAmount``; ``feed_valid`` are
+    valid feed records with ``Amount`` (see ``feed.valid_records``).  Months
+    present on either side appear, the other side 0.
+    """
+    lines = valid.groupBy(month_start().alias("Month")).agg(money_total("TotalAmount").alias("lines"))
+    web = (
+        feed_valid.where(F.col("InvoiceDate").isNotNull())
+        .groupBy(month_start().alias("Month"))
+        .agg(money_total("Amount").alias("web"))
+    )
+    zero = F.lit(0).cast("decimal(38,6)")
+    return lines.join(web, on="Month", how="full_outer").select(
+        month_label("Month").alias("YearMonth"),
+        to_money(F.coalesce(F.col("lines"), zero)).alias("WorkbookRevenue"),
+        to_money(F.coalesce(F.col("web"), zero)).alias("FeedRevenue"),
+    )
