@@ -8,6 +8,8 @@
   is fine.
 * Large shuffles start with many partitions and let adaptive execution merge
   them towards the advisory size.
+* Checkpoint files (the value counts of exact quartiles) are removed once the
+  data they hold is no longer referenced.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ RECOMMENDED = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
