@@ -8,14 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 
+from tillroll import schemas
 from tillroll.operators import cleaning, gross
 from tillroll.plans.sql_parts import WITH_CLEANED
-from tillroll.sources import sinks, tables
+from tillroll.sources import json_records, sinks, tables
+from tillroll.sources.work import fresh_work_folder
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct, complete lines with descriptions filled and ``Side`` valid or cancelled."""
-    return cleaning.split_lines(tables.invoice_lines(spark, folder))
+    """Clean the folder's lines, store valid and cancelled lines as two tables, return both.
+
+    The result is read back from the stored tables: distinct, complete lines
+    with descriptions filled and ``Side`` valid or cancelled.
+    """
+    out = fresh_work_folder(spark, "cleaned")
+    store_clean_transactions(tables.invoice_lines(spark, folder), out)
+    return spark.read.parquet(out).select(*schemas.LINE_COLUMNS, "Side")
 
 
 CLEAN_TRANSACTIONS_SQL = WITH_CLEANED + """
@@ -59,8 +67,10 @@ def store_clean_transactions(lines: DataFrame, out_folder: str) -> StoredCleanin
 
 
 def processed_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines with TotalAmount, YearMonth and Hour."""
-    return cleaning.processed_lines(tables.invoice_lines(spark, folder))
+    """Build and store the processed table (Parquet, declared schema) and return it as stored."""
+    out = fresh_work_folder(spark, "processed")
+    sinks.write_processed(cleaning.processed_lines(tables.invoice_lines(spark, folder)), out)
+    return tables.read_parquet_table(spark, out, schemas.PROCESSED, "processed table")
 
 
 PROCESSED_TRANSACTIONS_SQL = WITH_CLEANED + """
@@ -100,7 +110,7 @@ FROM invoice_lines GROUP BY ALL HAVING count(*) >= 2
 """
 
 
-def enriched_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw lines with Continent and every exactly matching supplier attached."""
     distinct = cleaning.distinct_lines(tables.invoice_lines(spark, folder))
     return gross.enriched_lines(
@@ -108,6 +118,13 @@ def enriched_transactions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def enriched_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the semi-cleaned export as JSON records and return it as read back."""
+    out = fresh_work_folder(spark, "enriched")
+    sinks.write_json_records(enriched_lines(spark, folder), out)
+    return json_records.read_json_records(spark, out, array_files=False)
+
+
 ENRICHED_TRANSACTIONS_SQL = WITH_CLEANED + """
 SELECT d.InvoiceNo, d.StockCode, d.Description, d.Quantity, d.InvoiceDate, d.UnitPrice, d.CustomerID,
        d.Country, c.Continent, s.Fournisseur
