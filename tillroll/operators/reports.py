@@ -277,7 +277,8 @@ def unmatched_invoices(valid: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("InvoiceNo")
         .agg(F.count(F.lit(1)).alias("Lines"), money_total("TotalAmount").alias("TotalAmount"))
     )
-    keys = enrichment.trimmed_supplier_links(links).select(F.col("InvoiceKey").alias("InvoiceNo"))
+    # Distinct keys: repeated supplier rows would only widen the join input.
+    keys = enrichment.trimmed_supplier_links(links).select(F.col("InvoiceKey").alias("InvoiceNo")).distinct()
     return per_invoice.join(keys, on="InvoiceNo", how="left_anti").withColumn(
         "TotalAmount", to_money("TotalAmount")
     )
