@@ -163,3 +163,25 @@ def test_workbook_decoding_in_chunks_and_broken_files():
     # Deliberately corrupted bytes, made up for the test.
     broken = list(workbooks.decode_workbook("broken.xlsx", b"not a zip file"))
     assert len(broken) == 1 and broken[0]["_error"][0].startswith("BadZipFile")
+
+
+def test_batch_job_on_csv_lookups_and_bad_input(spark, tiny_folder):
+    from tillroll.plans.batch import BatchJobError, headline_answers, run_batch
+
+    root = tempfile.mkdtemp(prefix="batch-")
+    lines = os.path.join(tiny_folder, "invoice_lines.parquet")
+    spark.read.parquet(os.path.join(tiny_folder, "supplier_links.parquet")).write.option("header", True).option(
+        "quoteAll", True
+    ).option("ignoreTrailingWhiteSpace", False).option("ignoreLeadingWhiteSpace", False).csv(os.path.join(root, "sup"))
+    spark.read.parquet(os.path.join(tiny_folder, "country_continents.parquet")).write.option("header", True).csv(
+        os.path.join(root, "cont")
+    )
+    res = run_batch(
+        spark, lines, os.path.join(root, "sup"), os.path.join(root, "cont"), os.path.join(root, "out"),
+        suppliers_format="csv", continents_format="csv",
+    )
+    answer = headline_answers(res).first()
+    assert answer.BestProduct is not None and 0 <= answer.BusiestHour <= 23
+    assert spark.read.parquet(res.processed_path).count() == res.cleaned_data.count()
+    with pytest.raises(BatchJobError):
+        run_batch(spark, os.path.join(root, "missing"), lines, lines, os.path.join(root, "out2"))

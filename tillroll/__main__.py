@@ -29,6 +29,8 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("batch", help="clean, report and export")
     for name in ("lines", "suppliers", "continents", "out"):
         b.add_argument(name)
+    b.add_argument("--suppliers-format", choices=("csv", "parquet"), help="default: by file extension")
+    b.add_argument("--continents-format", choices=("csv", "parquet"), help="default: by file extension")
     w = sub.add_parser("land-workbooks", help="load new workbooks into a Parquet table")
     w.add_argument("source")
     w.add_argument("target")
@@ -41,7 +43,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "batch":
         from tillroll.plans.batch import headline_answers, run_batch
 
-        res = run_batch(spark, args.lines, args.suppliers, args.continents, args.out)
+        res = run_batch(
+            spark,
+            args.lines,
+            args.suppliers,
+            args.continents,
+            args.out,
+            suppliers_format=args.suppliers_format,
+            continents_format=args.continents_format,
+        )
         answer = headline_answers(res).first()
         print("Best-selling product in France:", answer.BestProduct)
         print("Busiest transaction hour:", answer.BusiestHour)

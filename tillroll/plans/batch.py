@@ -65,16 +65,21 @@ def run_batch(
     country: str = "France",
     ranking_country: str = "United Kingdom",
     ranking_year: int = 2011,
+    suppliers_format: str | None = None,
+    continents_format: str | None = None,
 ) -> BatchResults:
     """Run the whole batch job on three input locations, writing both exports under ``out_folder``.
 
     ``out_folder/processed`` gets the processed table (Parquet, replaced) and
-    ``out_folder/enriched`` the semi-cleaned export (JSON records).  Any
-    failure stops the run with ``BatchJobError``.
+    ``out_folder/enriched`` the semi-cleaned export (JSON records).  Supplier
+    and continent inputs are CSV or Parquet, by ``*_format`` or by extension.
+    Any failure stops the run with ``BatchJobError``.
     """
     lines = _step("read invoice lines", lambda: inputs.read_lines(spark, lines_path))
-    links = _step("read supplier links", lambda: inputs.read_suppliers(spark, suppliers_path))
-    continents = _step("read continent lookup", lambda: inputs.read_continents(spark, continents_path))
+    links = _step("read supplier links", lambda: inputs.read_suppliers(spark, suppliers_path, suppliers_format))
+    continents = _step(
+        "read continent lookup", lambda: inputs.read_continents(spark, continents_path, continents_format)
+    )
     work = work_folder or fresh_work_folder(spark, "batch")
     distinct_path = f"{work.rstrip('/')}/distinct_lines"
     out = out_folder.rstrip("/")
