@@ -54,3 +54,18 @@ def test_whole_row_distinct_combines_before_the_shuffle(spark, tiny_folder):
     # A partial and a final aggregate on all eight columns around one exchange.
     assert plan.count("Keys [8]") == 2
     assert "hashpartitioning(Quantity" in plan
+
+
+def test_no_report_plans_a_cross_join(spark, tiny_folder):
+    import importlib
+
+    modules = ["sales", "suppliers", "continents", "dashboard", "notebook", "feed"]
+    checked = 0
+    for name in modules:
+        mod = importlib.import_module(f"tillroll.plans.{name}")
+        for attr in dir(mod):
+            if attr.endswith("_SQL") and hasattr(mod, attr[:-4].lower()):
+                plan = plan_of(getattr(mod, attr[:-4].lower())(spark, tiny_folder))
+                assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, attr
+                checked += 1
+    assert checked > 40
