@@ -185,3 +185,12 @@ def test_batch_job_on_csv_lookups_and_bad_input(spark, tiny_folder):
     assert spark.read.parquet(res.processed_path).count() == res.cleaned_data.count()
     with pytest.raises(BatchJobError):
         run_batch(spark, os.path.join(root, "missing"), lines, lines, os.path.join(root, "out2"))
+
+
+def test_cleaning_an_empty_table(spark):
+    from tillroll.plans.cleaning import clean_transactions
+
+    folder = tempfile.mkdtemp(prefix="empty-")
+    lines_df(spark, []).write.mode("overwrite").parquet(os.path.join(folder, "invoice_lines.parquet"))
+    out = clean_transactions(spark, folder)
+    assert out.count() == 0 and out.columns[-1] == "Side"

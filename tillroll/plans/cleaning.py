@@ -23,7 +23,9 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = fresh_work_folder(spark, "cleaned")
     store_clean_transactions(tables.invoice_lines(spark, folder), out)
-    return spark.read.parquet(out).select(*schemas.LINE_COLUMNS, "Side")
+    # Declared schema: a run without lines writes no Side folder to infer from.
+    stored = schemas.INVOICE_LINES.add("Side", "string")
+    return spark.read.schema(stored).parquet(out)
 
 
 CLEAN_TRANSACTIONS_SQL = WITH_CLEANED + """
@@ -53,9 +55,16 @@ def store_clean_transactions(lines: DataFrame, out_folder: str) -> StoredCleanin
     """
     split, loaded, distinct, complete = cleaning.observed_split(lines)
     split.write.mode("overwrite").partitionBy("Side").parquet(out_folder)
-    n_loaded = loaded.get["rows"]
-    n_distinct = distinct.get["rows"]
-    n_complete = complete.get["rows"]
+    try:
+        n_loaded = loaded.get["rows"]
+        n_distinct = distinct.get["rows"]
+        n_complete = complete.get["rows"]
+    except Exception:
+        # When the input turns out empty, adaptive execution replaces the plan
+        # with an empty relation and no observation reports; the counts are 0.
+        if lines.limit(1).count() != 0:
+            raise
+        n_loaded = n_distinct = n_complete = 0
     root = out_folder.rstrip("/")
     return StoredCleaning(
         valid_path=f"{root}/Side={cleaning.VALID}",
