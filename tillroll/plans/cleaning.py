@@ -24,8 +24,7 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_work_folder(spark, "cleaned")
     store_clean_transactions(tables.invoice_lines(spark, folder), out)
     # Declared schema: a run without lines writes no Side folder to infer from.
-    stored = schemas.INVOICE_LINES.add("Side", "string")
-    return spark.read.schema(stored).parquet(out)
+    return spark.read.schema(schemas.CLEANED_LINES).parquet(out)
 
 
 CLEAN_TRANSACTIONS_SQL = WITH_CLEANED + """

@@ -75,6 +75,9 @@ PROCESSED = _schema(
     ("Hour", IntegerType()),
 )
 
+# Cleaned lines with the side of the split, 'valid' or 'cancelled'.
+CLEANED_LINES = _schema(*[(f.name, f.dataType) for f in INVOICE_LINES.fields], ("Side", StringType()))
+
 # Distinct raw lines with continent and supplier attached.
 ENRICHED = _schema(
     *[(f.name, f.dataType) for f in INVOICE_LINES.fields],
@@ -103,6 +106,7 @@ FEED_REJECTS = _schema(
 )
 
 __all__ = [
+    "CLEANED_LINES",
     "COUNTRY_CONTINENTS",
     "CONTINENT_POINTS",
     "ENRICHED",
