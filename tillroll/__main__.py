@@ -2,7 +2,7 @@
 
     python -m tillroll batch LINES SUPPLIERS CONTINENTS OUT
     python -m tillroll land-workbooks SOURCE_FOLDER TARGET_FOLDER
-    python -m tillroll ingest-feed SOURCE_FOLDER TARGET_FOLDER CONTINENTS
+    python -m tillroll ingest-feed SOURCE_FOLDER TARGET_FOLDER CONTINENTS [--every INTERVAL]
 
 LINES is a Parquet dataset of invoice lines (for example landed workbooks);
 SUPPLIERS and CONTINENTS are CSV files (``*.csv``) or Parquet datasets.
@@ -12,10 +12,15 @@ Spark settings come from spark-submit or SPARK_* environment as usual.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
+if __package__ in (None, ""):
+    # Run as a file (spark-submit tillroll/__main__.py): import the package from beside it.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 def _session() -> SparkSession:
     from tillroll.session import get_session
@@ -38,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     f.add_argument("source")
     f.add_argument("target")
     f.add_argument("continents")
+    f.add_argument("--every", help="keep running, one micro-batch per interval (e.g. '1 minute')")
     args = parser.parse_args(argv)
     spark = _session()
     if args.command == "batch":
@@ -63,7 +69,14 @@ def main(argv: list[str] | None = None) -> int:
         from tillroll.sources import inputs
         from tillroll.streaming.feed_stream import start_feed_ingest
 
-        query, _ = start_feed_ingest(spark, args.source, args.target, inputs.read_continents(spark, args.continents))
+        query, _ = start_feed_ingest(
+            spark,
+            args.source,
+            args.target,
+            inputs.read_continents(spark, args.continents),
+            available_now=args.every is None,
+            processing_time=args.every,
+        )
         query.awaitTermination()
     return 0
 
