@@ -456,3 +456,20 @@ def channel_monthly_sales(valid: DataFrame, feed_valid: DataFrame) -> DataFrame:
         to_money(F.coalesce(F.col("lines"), zero)).alias("WorkbookRevenue"),
         to_money(F.coalesce(F.col("web"), zero)).alias("FeedRevenue"),
     )
+
+
+def customer_cohorts(valid: DataFrame) -> DataFrame:
+    """Customers by month of first valid purchase, and how many of them buy in each later month.
+
+    Lines are first reduced to distinct (customer, month) pairs, so the join
+    with each customer's first month works on at most one row per customer
+    and month; ``MonthsSince`` 0 is the cohort's size.
+    """
+    active = valid.select("CustomerID", month_start().alias("Month")).distinct()
+    first = active.groupBy("CustomerID").agg(F.min("Month").alias("Cohort"))
+    return (
+        active.join(first, on="CustomerID")
+        .groupBy("Cohort", F.months_between("Month", "Cohort").cast("int").alias("MonthsSince"))
+        .agg(F.count(F.lit(1)).alias("Customers"))
+        .select(month_label("Cohort").alias("CohortMonth"), "MonthsSince", "Customers")
+    )

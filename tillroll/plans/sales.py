@@ -226,3 +226,18 @@ SELECT InvoiceNo, count(*) AS Lines, CAST(sum(Quantity) AS BIGINT) AS Units, {mo
        min(InvoiceDate) AS InvoiceDate
 FROM valid WHERE InvoiceNo IS NOT NULL GROUP BY InvoiceNo
 """
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by first-purchase month and how many buy again in each later month."""
+    return reports.customer_cohorts(valid_lines(spark, folder))
+
+
+CUSTOMER_COHORTS_SQL = WITH_CLEANED + """,
+active AS (SELECT DISTINCT CustomerID, date_trunc('month', InvoiceDate) AS m FROM valid),
+first AS (SELECT CustomerID, min(m) AS f FROM active GROUP BY CustomerID)
+SELECT strftime(f, '%Y-%m') AS CohortMonth, CAST(datediff('month', f, m) AS INTEGER) AS MonthsSince,
+       count(*) AS Customers
+FROM active JOIN first USING (CustomerID)
+GROUP BY f, m
+"""
