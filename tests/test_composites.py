@@ -80,3 +80,30 @@ def test_exact_profile_quartiles_on_real_columns(spark, tiny_folder):
     q1, med, q3 = np.percentile(values, [25, 50, 75])
     assert (got["Quantity"].Q1, got["Quantity"].Median, got["Quantity"].Q3) == pytest.approx((q1, med, q3))
     assert got["Quantity"].StdDev == pytest.approx(values.std(ddof=1))
+
+
+def test_feed_arrival_lag_by_day(spark, small_folder):
+    from tests.conftest import duck_for
+    from tillroll.plans import feed
+
+    got = {r.SaleDay: r for r in feed.feed_arrival_lag_by_day(spark, small_folder).collect()}
+    con = duck_for(small_folder)
+    rows = con.execute(
+        """
+        SELECT d, list(lag ORDER BY lag) AS lags FROM (
+            SELECT CAST(make_timestamp(InvoiceDate * 1000) AS DATE) AS d,
+                   (epoch_us(received_at) - InvoiceDate * 1000) / 3.6e9 AS lag
+            FROM line_feed WHERE InvoiceDate IS NOT NULL)
+        GROUP BY d
+        """
+    ).fetchall()
+    assert len(got) == len(rows)
+    for day, lags in rows:
+        r = got[day]
+        late = sum(1 for x in lags if x > 24.0)
+        assert (r.Records, r.LateRecords) == (len(lags), late)
+        assert r.LateShare == pytest.approx(late / len(lags))
+        n = len(lags)
+        slack = max(1, math.ceil(0.01 * n))
+        target = math.ceil(0.5 * n)
+        assert lags[max(0, target - 1 - slack)] <= r.MedianLagHours <= lags[min(n - 1, target - 1 + slack)]

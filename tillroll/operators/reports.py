@@ -473,3 +473,25 @@ def customer_cohorts(valid: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("Customers"))
         .select(month_label("Cohort").alias("CohortMonth"), "MonthsSince", "Customers")
     )
+
+
+def return_rate_by_product(cleaned: DataFrame) -> DataFrame:
+    """Sold and returned units per stock code and their ratio.
+
+    ``cleaned`` is the split input (distinct, complete lines with ``Side``).
+    Sold units come from valid lines with positive quantity; returned units
+    are minus the negative quantities on any line, cancelled or not.  One
+    aggregate, combined map-side, so a product on a tenth of the lines is no
+    hot spot.
+    """
+    q = F.col("Quantity")
+    out = cleaned.groupBy("StockCode").agg(
+        F.coalesce(F.sum(F.when((F.col("Side") == F.lit("valid")) & (q > 0), q)), F.lit(0)).cast("bigint").alias(
+            "SoldUnits"
+        ),
+        F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("bigint").alias("ReturnedUnits"),
+    )
+    return out.where((F.col("SoldUnits") > 0) | (F.col("ReturnedUnits") > 0)).withColumn(
+        "ReturnRate",
+        F.when(F.col("SoldUnits") > 0, F.col("ReturnedUnits").cast("double") / F.col("SoldUnits").cast("double")),
+    )

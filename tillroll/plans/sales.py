@@ -241,3 +241,20 @@ SELECT strftime(f, '%Y-%m') AS CohortMonth, CAST(datediff('month', f, m) AS INTE
 FROM active JOIN first USING (CustomerID)
 GROUP BY f, m
 """
+
+
+def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Sold and returned units per stock code and the return rate."""
+    return reports.return_rate_by_product(cleaning.split_lines(tables.invoice_lines(spark, folder)))
+
+
+RETURN_RATE_BY_PRODUCT_SQL = WITH_CLEANED + """
+SELECT StockCode, s AS SoldUnits, r AS ReturnedUnits,
+       CASE WHEN s > 0 THEN CAST(r AS DOUBLE) / s END AS ReturnRate
+FROM (
+    SELECT StockCode,
+           CAST(coalesce(sum(Quantity) FILTER (WHERE NOT is_cancelled AND Quantity > 0), 0) AS BIGINT) AS s,
+           CAST(coalesce(sum(-Quantity) FILTER (WHERE Quantity < 0), 0) AS BIGINT) AS r
+    FROM cleaned GROUP BY StockCode)
+WHERE s > 0 OR r > 0
+"""
