@@ -30,6 +30,7 @@ REPORTS = {
     "tillroll.plans.dashboard_run": ["dashboard_views", "notebook_analysis"],
     "tillroll.streaming.feed_stream": ["ingest_feed_stream", "stream_country_sales"],
 }
+EXTRA = {"tillroll.plans.feed": ["feed_arrival_lag_by_day"], "tillroll.plans.notebook": ["approx_quartiles"]}
 
 # Reports that summarise into exactly one row even without input.
 ONE_ROW = {
@@ -51,6 +52,7 @@ def _names():
         mod = importlib.import_module(mod_name)
         if names is None:
             names = [a[:-4].lower() for a in dir(mod) if a.endswith("_SQL") and hasattr(mod, a[:-4].lower())]
+            names += EXTRA.get(mod_name, [])
         for n in sorted(names):
             yield pytest.param(mod_name, n, id=n)
 
