@@ -7,13 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, token_rollup
-from tillroll.llm.tables import corpus_table
+from tillroll.llm import bpe, decontaminate, exact_dedup, near_duplicates, token_rollup
+from tillroll.llm.tables import corpus_table, small_batches
 from tillroll.sources.work import fresh_work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    small_batches(spark)
+    return corpus_table(spark, folder, "documents")
+
+
 def _tokenizer(spark: SparkSession, tokenizer_dir: str | None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
@@ -21,7 +26,7 @@ def _tokenizer(spark: SparkSession, tokenizer_dir: str | None) -> bpe.Tokenizer:
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes, per document."""
     tokenizer = _tokenizer(spark, tokenizer_dir)
-    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    docs = _documents(spark, folder).select("doc_id", "text")
     return token_digests(bpe.decode(bpe.encode(docs, tokenizer), tokenizer))
 
 
@@ -39,7 +44,7 @@ def token_totals(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
     The documents are the first batch of a new store: each one is an insert.
     """
-    docs = corpus_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
+    docs = _documents(spark, folder).select("doc_id", "source", "lang", "text")
     inserts = bpe.encode(docs, _tokenizer(spark, tokenizer_dir)).select(
         "source", "lang", F.lit(RANK_FILE).alias("tokenizer"),
         (F.octet_length("ids") / 4).cast("long").alias("tokens"), F.lit(1).alias("sign"),
@@ -47,3 +52,29 @@ def token_totals(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     store = fresh_work_folder(spark, "token-totals")
     token_rollup.commit(inserts, store, "first-load")
     return token_rollup.totals(spark, store)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in benchmark items, and which items those are."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    found = decontaminate.find_items(docs, corpus_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        F.col("found.n_words").alias("n_words"),
+        F.size("found.hit_words").cast("long").alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        decontaminate.is_contaminated().alias("contaminated"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and how many different texts its own is linked to."""
+    groups = near_duplicates.near_duplicate_groups(_documents(spark, folder))
+    return groups.select("doc_id", "group_id", "group_size", "links", "kept")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts, and whether it is the one that stays."""
+    groups = exact_dedup.duplicate_groups(_documents(spark, folder).select("doc_id", "text"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.work import fresh_work_folder
 
@@ -12,6 +14,11 @@ def corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python about 4 MB at a time, so that long ones don't fill the executors' memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` under the session's checkpoint folder and read it back.
 
@@ -30,3 +37,26 @@ def free_name(taken: list[str], wanted: str) -> str:
     while wanted.lower() in lower:
         wanted += "_"
     return wanted
+
+
+def from_files(df: DataFrame) -> DataFrame:
+    """``df`` if its rows come straight from Parquet files, else a stored copy, so that ``located`` works on it."""
+    try:
+        _place(df)
+        return df
+    except AnalysisException:
+        return stored(df, "rows")
+
+
+def located(df: DataFrame, name: str = "locator") -> DataFrame:
+    """``df`` with a column that tells where each row is stored: its file and its place there.
+
+    That identifies rows whose own keys are null or repeated, and stays the same
+    when tasks run again.
+    """
+    return df.withColumn(name, _place(df))
+
+
+def _place(df: DataFrame) -> Column:
+    source = df.metadataColumn("_metadata")
+    return F.concat_ws("#", source["file_path"], source["row_index"])
