@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontaminate, exact_dedup, near_duplicates, token_rollup
+from tillroll.llm import bpe, decontaminate, exact_dedup, language_id, near_duplicates, secrets, token_rollup, toxicity
 from tillroll.llm.tables import corpus_table, small_batches
 from tillroll.sources.work import fresh_work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOXIC_FROM = 0.3
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +79,50 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     groups = exact_dedup.duplicate_groups(_documents(spark, folder).select("doc_id", "text"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model learnt from the documents that aren't held out; the prior is the share of toxic labels among them."""
+    learnt_from = ~toxicity_held_out()
+    known = labels.where(learnt_from)
+    toxic, total = known.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    prior = min(max(toxic / total if total else 0.0, 0.01), 0.5)
+    return toxicity.train(docs.select("doc_id", "text").where(learnt_from), known.where("toxic = 1"), prior)
+
+
+def toxicity_held_out() -> Column:
+    """A fourth of the documents, and those without an id, are never learnt from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, and whether it is called toxic."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    model = toxicity_model(docs, corpus_table(spark, folder, "labels"))
+    return toxicity.score(docs, model, output="score").select(
+        "doc_id", toxicity_held_out().alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document, counted by kind and listed by place."""
+    found = secrets.find_secrets(_documents(spark, folder).select("doc_id", "text"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language as its text shows it; a third of the documents is never learnt from."""
+    docs = _documents(spark, folder).select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify(docs.drop("lang"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
