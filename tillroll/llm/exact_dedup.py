@@ -26,14 +26,16 @@ from tillroll.sources.work import fresh_work_folder
 # Deleted before texts are compared: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 FILES_PER_BATCH = 1000
-# Leading hex digits of a digest that tell where a hit may be: at most 16^4 = 65,536 values to broadcast.
-PREFIX_DIGITS = 4
+# Leading hex digits of a digest that tell where a hit may be: at most 16^5, about a million, values to broadcast.
+PREFIX_DIGITS = 5
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # Without it, every partition's state takes megabytes of disk ahead of need.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
