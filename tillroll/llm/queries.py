@@ -7,12 +7,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontaminate, exact_dedup, language_id, near_duplicates, secrets, token_rollup, toxicity
+from tillroll.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    language_id,
+    near_duplicates,
+    passages,
+    secrets,
+    token_rollup,
+    toxicity,
+    url_filter,
+)
 from tillroll.llm.tables import corpus_table, small_batches
 from tillroll.sources.work import fresh_work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.3
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +144,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
     model = language_id.train(docs.where(~held_out))
     return language_id.identify(docs.drop("lang"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the rule that fits its URL, and whether to keep it."""
+    pages = corpus_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "likelihood")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of earlier ones, and a digest of the rest."""
+    kept = passages.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
