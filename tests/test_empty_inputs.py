@@ -39,6 +39,10 @@ ONE_ROW = {
 }
 
 
+# Profiles have a row per column, whatever the column holds.
+PROFILES = {"profile_numeric": 6, "profile_text": 5, "approx_quartiles": 5}
+
+
 @pytest.fixture(scope="module")
 def empty_folder(spark):
     folder = tempfile.mkdtemp(prefix="empty-tables-")
@@ -65,6 +69,9 @@ def test_runs_on_empty_tables(spark, empty_folder, mod_name, name):
         assert len(rows) >= 1
     elif name in ("table_overview",):
         assert all(r.TotalRows == 0 for r in rows)
+    elif name in PROFILES:
+        assert len(rows) == PROFILES[name]
+        assert all(r[1] in (0, None) and r[2] in (0, None) for r in rows)
     else:
         assert rows == [], name
 

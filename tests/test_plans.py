@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from tillroll.plans import continents, sales, suppliers
+from tillroll.plans import continents, dashboard, feed, sales, suppliers
 
 
 def plan_of(df) -> str:
@@ -17,7 +17,15 @@ def plan_of(df) -> str:
 
 def test_filters_reach_the_scan(spark, tiny_folder):
     plan = plan_of(sales.country_sales(spark, tiny_folder))
-    assert "PushedFilters: [IsNotNull(CustomerID), IsNotNull(Quantity), IsNotNull(Country)]" in plan
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    for condition in ("IsNotNull(CustomerID)", "IsNotNull(Quantity)", "IsNotNull(Country)", "Or(IsNull(InvoiceNo),Not(StringStartsWith(InvoiceNo,C)))"):
+        assert condition in pushed
+
+
+def test_cancellation_and_quantity_filters_reach_the_scan(spark, tiny_folder):
+    cancelled = plan_of(sales.monthly_cancellations(spark, tiny_folder))
+    assert "StringStartsWith(InvoiceNo,C)" in cancelled
+    assert "GreaterThan(Quantity,0)" in plan_of(dashboard.gross_continent_sales(spark, tiny_folder))
 
 
 def test_year_filter_reaches_the_scan(spark, tiny_folder):
@@ -26,9 +34,19 @@ def test_year_filter_reaches_the_scan(spark, tiny_folder):
     assert "EqualTo(Country,United Kingdom)" in plan
 
 
-def test_continent_lookup_is_broadcast(spark, tiny_folder):
-    plan = plan_of(continents.continent_sales(spark, tiny_folder))
-    assert "BroadcastHashJoin" in plan
+def test_lookup_size_decides_how_it_is_joined(spark, tiny_folder):
+    assert "BroadcastHashJoin" in plan_of(continents.continent_sales(spark, tiny_folder))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan_of(continents.continent_sales(spark, tiny_folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_first_deliveries_need_no_sort_of_the_feed(spark, tiny_folder):
+    plan = plan_of(feed.feed_gross_lines(spark, tiny_folder))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "Sort (" not in plan
 
 
 def test_reports_stay_on_the_jvm(spark, tiny_folder):

@@ -1,91 +1,165 @@
-"""Worked examples of cleaning and reporting on a few made-up invoice lines."""
+"""Every report on the small made-up shop, against rows worked out by hand."""
 
 from __future__ import annotations
 
 import pytest
 
-from tests.helpers import lines_df, links_df, ts
-from tillroll.operators import cleaning, reports
-
-# Made-up lines for the test: a cancelled anonymous line and an exact duplicate.
-CLEANING_ROWS = [
-    ("536365", "85123A", "HOLDER", 6, ts("2010-12-01 08:26"), 2.55, 17850, "United Kingdom"),
-    ("536366", "71053", "ORNAMENT", 6, ts("2010-12-01 08:28"), 3.39, 17850, "United Kingdom"),
-    ("C536367", "84406B", None, -2, ts("2010-12-01 08:34"), 5.00, None, "United Kingdom"),
-    ("536368", "84029G", "BOTTLE", 8, ts("2010-12-01 08:34"), 3.39, 13047, "France"),
-    ("536368", "84029G", "BOTTLE", 8, ts("2010-12-01 08:34"), 3.39, 13047, "France"),
-]
-
-# Made-up lines and supplier links for the reports.
-REPORT_ROWS = [
-    ("536365", "85123A", "Product A", 10, ts("2010-12-01 08:26"), 2.5, 17850, "France"),
-    ("536366", "71053", "Product B", 5, ts("2010-12-01 08:28"), 5.0, 17851, "United Kingdom"),
-    ("536367", "84406B", "Product C", 2, ts("2010-12-01 09:34"), 3.0, 17852, "France"),
-    ("536368", "84029G", "Product D", 7, ts("2010-12-02 10:15"), 4.5, 17853, "Germany"),
-]
-SUPPLIER_ROWS = [("536365", "F123"), ("536366", "F456"), ("536367", "F789"), ("536368", "F101")]
-
-
-@pytest.fixture(scope="module")
-def raw(spark):
-    return lines_df(spark, CLEANING_ROWS)
+from tests.helpers import ts
+from tests.shop import write_shop
+from tillroll.plans import continents, dashboard, feed, notebook, sales, suppliers
+from tillroll.plans import cleaning as cleaning_plans
 
 
 @pytest.fixture(scope="module")
-def valid(spark):
-    return cleaning.processed_lines(lines_df(spark, REPORT_ROWS))
-
-
-def test_duplicates_removed(raw):
-    assert cleaning.distinct_lines(raw).count() == 4
-
-
-def test_missing_values_handled(raw):
-    out = cleaning.fill_descriptions(cleaning.complete_lines(cleaning.distinct_lines(raw)))
-    assert out.where("CustomerID IS NULL OR Description IS NULL").count() == 0
-
-
-def test_cancellations_split_off(raw):
-    # The split alone, on the raw rows: the duplicate line counts twice.
-    valid = cleaning.only_valid(raw)
-    assert valid.where("InvoiceNo LIKE 'C%'").count() == 0
-    assert valid.count() == 4
-    assert cleaning.only_cancelled(raw).count() == 1
-
-
-def test_full_cleaning(raw):
-    assert cleaning.valid_lines(raw).count() == 3
-    # The cancelled line has no customer, so it is dropped before the split.
-    assert cleaning.cancelled_lines(raw).count() == 0
-
-
-def test_line_amounts(valid):
-    got = sorted(r.TotalAmount for r in valid.collect())
-    assert got == [6.0, 25.0, 25.0, 31.5]
-
-
-def test_country_sales(valid):
-    got = {r.Country: r.TotalAmount for r in reports.country_sales(valid).collect()}
-    assert got == {"France": 31.0, "United Kingdom": 25.0, "Germany": 31.5}
-
-
-def test_supplier_rankings(spark, valid):
-    links = links_df(spark, SUPPLIER_ROWS)
-    got = [tuple(r) for r in reports.supplier_ranking(valid, links).collect()]
-    assert got == [("F101", 31.5), ("F123", 25.0), ("F456", 25.0), ("F789", 6.0)]
-    assert reports.supplier_ranking_country_year(valid, links).count() == 0
-
-
-def test_supplier_ranking_without_matches(spark, valid):
-    # Stock codes in place of invoice numbers: nothing matches.
-    links = links_df(spark, [("85123A", "F123"), ("71053", "F456")])
-    assert reports.supplier_ranking(valid, links).count() == 0
-
-
-def test_best_product_and_busiest_hour(valid):
-    assert reports.best_product_in_country(valid).first().Description == "Product A"
-    assert reports.busiest_hour(valid).first().Hour == 8
-
-
-def test_monthly_stats(valid):
-    assert [tuple(r) for r in reports.monthly_stats(valid).collect()] == [("2010-12", 87.5, 4)]
+def shop(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("shop"))
+    write_shop(spark, folder)
+    return folder
+
+
+SALES = {
+    # The copy of an invoice line counts once; a return lowers revenue; the line without a price adds nothing.
+    "country_sales": [("Chile", 15.0), ("Norway", -20.0), ("United Kingdom", 6.0)],
+    "top_countries": [("Chile", 15.0), ("United Kingdom", 6.0), ("Norway", -20.0)],
+    "monthly_stats": [("2011-02", 45.0, 3), ("2011-03", -50.0, 3), ("2011-05", 6.0, 2)],
+    # Both hours have four lines; the earlier one wins.
+    "hourly_line_counts": [(10, 4), (14, 4)],
+    "busiest_hour": [(10, 4)],
+    "busiest_hour_by_country": [("Chile", 10, 1), ("Norway", 10, 2), ("United Kingdom", 14, 2)],
+    "country_monthly_sales": [
+        ("Chile", "2011-02", 5.0, 1), ("Chile", "2011-03", 10.0, 1), ("Norway", "2011-02", 40.0, 2),
+        ("Norway", "2011-03", -60.0, 1), ("United Kingdom", "2011-05", 6.0, 2)],
+    # The two British names tie at 3; a space sorts first.
+    "best_product_by_country": [("Chile", "Unknown", 10.0), ("Norway", "TIN KETTLE", 10.0), ("United Kingdom", " glass jar", 3.0)],
+    "top_products_by_country": [
+        ("Chile", 1, "Unknown", 10.0), ("Chile", 2, "TIN KETTLE", 5.0), ("Norway", 1, "TIN KETTLE", 10.0),
+        ("Norway", 2, "WOOL RUG", -30.0), ("United Kingdom", 1, " glass jar", 3.0), ("United Kingdom", 2, "GLASS JAR", 3.0)],
+    "cancellation_share_by_country": [("Chile", 2, 1, 1 / 3), ("Norway", 3, 1, 0.25), ("United Kingdom", 2, 0, 0.0)],
+    "returns_by_product": [("40102", 1, 2, 60.0)],
+    "return_rate_by_product": [("40101", 6, 1, 1 / 6), ("40102", 1, 2, 2.0), ("40103", 22, 6, 6 / 22), ("40104", 3, 0, 0.0)],
+    "monthly_cancellations": [("2011-03", 1, 1), ("2011-05", 1, 6)],
+    "customer_sales": [
+        (501, 1, 2, 40.0, ts("2011-02-03 10:15"), ts("2011-02-03 10:15")), (502, 2, 2, 15.0, ts("2011-02-20 14:05"), ts("2011-03-01 10:40")),
+        (503, 2, 2, -60.0, ts("2011-03-05 14:30"), ts("2011-03-06 10:00")), (504, 2, 2, 6.0, ts("2011-05-01 14:10"), ts("2011-05-02 14:20"))],
+    "invoice_sizes": [
+        (" 900008", 1, 6, 3.0, ts("2011-05-01 14:10")), ("900001", 2, 5, 40.0, ts("2011-02-03 10:15")),
+        ("900002", 1, 2, 5.0, ts("2011-02-20 14:05")), ("900003", 1, 10, 10.0, ts("2011-03-01 10:40")),
+        ("900005", 1, -2, -60.0, ts("2011-03-05 14:30")), ("900006", 1, 3, 0.0, ts("2011-03-06 10:00")),
+        ("900009", 1, 6, 3.0, ts("2011-05-02 14:20"))],
+    # Of the two customers of February, one buys again in March.
+    "customer_cohorts": [("2011-02", 0, 2), ("2011-02", 1, 1), ("2011-03", 0, 1), ("2011-05", 0, 1)],
+}
+SUPPLIERS = {
+    # Padded invoice numbers match; a supplier named twice for an invoice earns its amount twice.
+    "supplier_ranking": [("F2", 50.0), ("F1", 45.0), ("F3", 9.0)],
+    "supplier_ranking_country_year": [("F3", 9.0)],
+    "supplier_monthly_sales": [("F1", "2011-02", 45.0), ("F2", "2011-02", 40.0), ("F2", "2011-03", 10.0), ("F3", "2011-05", 9.0)],
+    "supplier_country_year_sales": [
+        ("Chile", 2011, "F1", 5.0, 2), ("Chile", 2011, "F2", 10.0, 1), ("Norway", 2011, "F1", 40.0, 1),
+        ("Norway", 2011, "F2", 40.0, 2), ("United Kingdom", 2011, "F3", 9.0, 1)],
+    # 900005 has a row, if without a supplier.
+    "unmatched_invoices": [("900006", 1, 0.0)],
+    "supplier_key_conflicts": [("900001", 2, 2)],
+    "supplier_cancellations": [("F1", 1, 2.5)],
+}
+CONTINENTS = {
+    "continent_sales": [("Europe", -14.0), ("South America", 15.0)],
+    "continent_monthly_sales": [
+        ("Europe", "2011-02", 40.0), ("Europe", "2011-03", -60.0), ("Europe", "2011-05", 6.0),
+        ("South America", "2011-02", 5.0), ("South America", "2011-03", 10.0)],
+    "continent_cancellations": [("Europe", 1), ("South America", 1)],
+    "most_cancelling_continent": [("Europe", 1)],
+    "unmapped_countries": [],
+}
+DASHBOARD = {
+    # 900001 counts for both suppliers and 900009 twice for one; " 900008" matches no supplier row as written.
+    "gross_continent_sales": [("Europe", 99.0, "99.00 €"), ("South America", 15.0, "15.00 €")],
+    "continent_ranking": [("Europe", 99.0, 1), ("South America", 15.0, 2)],
+    "continent_markers": [
+        ("Europe", 99.0, 54.0, 15.0, 5.0, "Europe: 99.00 €"), ("South America", 15.0, 0.0, 0.0, 5.0, "South America: 15.00 €")],
+    "gross_vs_valid_by_continent": [("Europe", -14.0, 99.0), ("South America", 15.0, 15.0)],
+    "gross_product_sales": [
+        ("40101", "TIN KETTLE", 25.0), ("40102", "WOOL RUG", 60.0), ("40103", "GLASS JAR", 9.0), ("40104", "PAPER STAR", 10.0)],
+    "top_products": [
+        ("40102", "WOOL RUG", 60.0, "60.00 €"), ("40101", "TIN KETTLE", 25.0, "25.00 €"),
+        ("40104", "PAPER STAR", 10.0, "10.00 €"), ("40103", "GLASS JAR", 9.0, "9.00 €")],
+}
+NOTEBOOK = {
+    "monthly_revenue": [("2011-02", 45.0), ("2011-03", -50.0), ("2011-05", 6.0)],
+    "distinct_counts": [(3, 6)],
+    "profile_text": [
+        ("Country", 7, 3, "Norway", 3), ("Description", 8, 6, "TIN KETTLE", 2), ("InvoiceNo", 8, 7, "900001", 2),
+        ("StockCode", 8, 4, "40103", 3), ("YearMonth", 8, 3, "2011-02", 3)],
+}
+CLEANING = {
+    "cleaning_audit": [(12, 1, 1, 8, 2)],
+    "duplicate_line_groups": [("900001", "40102", "WOOL RUG", 1, ts("2011-02-03 10:15"), 30.0, 501, "Norway", 2)],
+}
+FEED = {
+    "feed_redeliveries": [(3, 1, 120.0)],
+    "late_feed_rows": [(5, ts("2011-06-01 08:00"), ts("2011-06-02 14:00"), 30.0)],
+    "feed_continent_sales": [("Africa", 0.0), ("Europe", 7.5), ("South America", 10.0)],
+    # A number too large for its column is reported like text that is no number.
+    "feed_rejects": [(2, "CustomerID", "502.5"), (2, "Quantity", "x"), (5, "UnitPrice", "1e40")],
+    "channel_monthly_sales": [("2011-02", 45.0, 0.0), ("2011-03", -50.0, 0.0), ("2011-05", 6.0, 0.0), ("2011-06", 0.0, 7.5)],
+}
+CASES = [
+    pytest.param(module, name, rows, id=name)
+    for module, expected in (
+        (sales, SALES), (suppliers, SUPPLIERS), (continents, CONTINENTS), (dashboard, DASHBOARD), (notebook, NOTEBOOK),
+        (cleaning_plans, CLEANING), (feed, FEED))
+    for name, rows in expected.items()
+]
+RANKED = {"top_countries", "supplier_ranking", "continent_ranking", "top_products"}
+
+
+@pytest.mark.parametrize("module,name,rows", CASES)
+def test_report(spark, shop, module, name, rows):
+    got = [tuple(r) for r in getattr(module, name)(spark, shop).collect()]
+    assert (got if name in RANKED else sorted(got)) == [pytest.approx(r) if _plain(r) else r for r in (rows if name in RANKED else sorted(rows))]
+
+
+def _plain(row) -> bool:
+    return all(isinstance(x, (int, float, str)) for x in row) and not any(isinstance(x, str) for x in row)
+
+
+def test_reports_of_one_country(spark, shop):
+    assert [tuple(r) for r in sales.best_product_in_country(spark, shop, "United Kingdom").collect()] == [(" glass jar", 3.0)]
+    norway = [("TIN KETTLE", 10.0), ("WOOL RUG", -30.0)]
+    assert [tuple(r) for r in sales.top_products_in_country(spark, shop, "Norway").collect()] == norway
+    assert sorted(tuple(r) for r in sales.country_product_sales(spark, shop, "Norway").collect()) == norway
+    # Both suppliers earn 40; the name decides.
+    ranking = suppliers.supplier_ranking_country_year(spark, shop, country="Norway", year=2011).collect()
+    assert [tuple(r) for r in ranking] == [("F1", 40.0), ("F2", 40.0)]
+    assert suppliers.supplier_ranking_country_year(spark, shop, country="Norway", year=2012).collect() == []
+
+
+def test_line_level_enrichment(spark, shop):
+    attached = suppliers.valid_lines_with_suppliers(spark, shop).collect()
+    assert sorted((r.InvoiceNo.strip(), r.StockCode, r.Fournisseur or "-") for r in attached) == [
+        ("900001", "40101", "F1"), ("900001", "40101", "F2"), ("900001", "40102", "F1"), ("900001", "40102", "F2"), ("900002", "40101", "F1"),
+        ("900003", "40103", "F2"), ("900005", "40102", "-"), ("900006", "40104", "-"), ("900008", "40103", "F3"),
+        ("900009", "40103", "F3"), ("900009", "40103", "F3")]
+    placed = continents.valid_lines_with_continents(spark, shop).collect()
+    assert sorted((r.InvoiceNo, r.Continent or "-") for r in placed) == [
+        (" 900008", "Europe"), ("900001", "Europe"), ("900001", "Europe"), ("900002", "South America"), ("900003", "South America"),
+        ("900005", "Europe"), ("900006", "-"), ("900009", "Europe")]
+
+
+def test_profiles_and_preview(spark, shop):
+    profile = {r.ColumnName: r for r in notebook.profile_numeric(spark, shop).collect()}
+    # Quantities: -2, 1, 2, 3, 4, 6, 6, 10.
+    quantity = profile["Quantity"]
+    assert tuple(quantity)[1:3] + tuple(quantity)[4:] == (8, 3.75, -2.0, 1.75, 3.5, 6.0, 10.0)
+    assert quantity.StdDev == pytest.approx((93.5 / 7) ** 0.5)
+    assert len(profile) == 6 and profile["UnitPrice"].Count == 7
+    overview = {r.ColumnName: (r.NonNullCount, r.TotalRows) for r in notebook.table_overview(spark, shop).collect()}
+    assert len(overview) == 11 and overview["Country"] == overview["UnitPrice"] == (7, 8) and overview["Hour"] == (8, 8)
+    assert [r.InvoiceNo for r in notebook.preview(spark, shop).collect()] == ["900001", "900001", "900002", "900003", "900005"]
+
+
+def test_typed_feed(spark, shop):
+    typed = {r.feed_id: (r.Quantity, r.UnitPrice, r.CustomerID, r.Rejected) for r in feed.typed_feed_lines(spark, shop).collect()}
+    assert typed == {1: (3, 2.5, 501, False), 2: (None, 30, None, True), 3: (3, 2.5, 501, False), 4: (10, 1, None, False), 5: (2, None, 503, True)}
+    gross = {r.feed_id: r.TotalSales for r in feed.feed_gross_lines(spark, shop).collect()}
+    assert gross == {1: 7.5, 4: 10.0, 5: 0.0}

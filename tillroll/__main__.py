@@ -59,8 +59,8 @@ def main(argv: list[str] | None = None) -> int:
             continents_format=args.continents_format,
         )
         answer = headline_answers(res).first()
-        print("Best-selling product in France:", answer.BestProduct)
-        print("Busiest transaction hour:", answer.BusiestHour)
+        print("France spent most on:", answer.BestProduct)
+        print("Most lines were sold in the hour from:", answer.BusiestHour)
     elif args.command == "land-workbooks":
         from tillroll.sources.workbooks import land_workbooks
 

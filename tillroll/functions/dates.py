@@ -26,6 +26,16 @@ def to_epoch_millis(ts: Column | str) -> Column:
     return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), _col(ts))
 
 
+def from_epoch_micros(micros: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 to a zone-less timestamp."""
+    return F.timestamp_add("MICROSECOND", _col(micros), F.expr(_EPOCH))
+
+
+def to_epoch_micros(ts: Column | str) -> Column:
+    """A zone-less timestamp to microseconds since 1970-01-01 00:00."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))
+
+
 def invoice_month(ts: Column | str = "InvoiceDate") -> Column:
     """Calendar month as 'yyyy-MM' text, which sorts chronologically."""
     return F.date_format(_col(ts), "yyyy-MM")

@@ -8,17 +8,16 @@ differ only by a missing versus an 'Unknown' description both stay.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import invoice_hour, invoice_month, is_cancelled, line_amount
+from tillroll.functions import invoice_hour, invoice_month, is_cancelled, line_amount, not_cancelled, starts_cancelled
 from tillroll.schemas import LINE_COLUMNS
 
 UNKNOWN_DESCRIPTION = "Unknown"
 VALID = "valid"
 CANCELLED = "cancelled"
+INCOMPLETE = "incomplete"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -44,12 +43,12 @@ def fill_descriptions(lines: DataFrame, fill: str = UNKNOWN_DESCRIPTION) -> Data
 
 def only_valid(lines: DataFrame) -> DataFrame:
     """Lines whose invoice number does not start with 'C' (null numbers included)."""
-    return lines.where(~is_cancelled())
+    return lines.where(not_cancelled())
 
 
 def only_cancelled(lines: DataFrame) -> DataFrame:
     """Lines whose invoice number starts with 'C', case-sensitive and untrimmed."""
-    return lines.where(is_cancelled())
+    return lines.where(starts_cancelled())
 
 
 def cleaned_lines(lines: DataFrame) -> DataFrame:
@@ -103,37 +102,17 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class CleaningCounts:
-    """Row counts observed while the cleaned lines were written."""
-
-    loaded: int
-    distinct: int
-    complete: int
-
-    @property
-    def duplicates_removed(self) -> int:
-        return self.loaded - self.distinct
-
-    @property
-    def incomplete_dropped(self) -> int:
-        return self.distinct - self.complete
-
+def counted_split(lines: DataFrame) -> DataFrame:
+    """Distinct lines with ``Copies``, their number of copies, and ``Side``: valid, cancelled or incomplete.
 
-def observed_split(lines: DataFrame) -> tuple[DataFrame, Observation, Observation, Observation]:
-    """``split_lines`` with row counts observed at each step.
-
-    The counts are collected by the action that writes or counts the result,
-    in the same pass, without a second read.
+    Every input row is in one of the copies, so any count of the cleaning follows
+    from this table.
     """
-    loaded, distinct, complete = Observation("loaded"), Observation("distinct"), Observation("complete")
-    counted = lines.observe(loaded, F.count(F.lit(1)).alias("rows"))
-    deduped = distinct_lines(counted).observe(distinct, F.count(F.lit(1)).alias("rows"))
-    kept = complete_lines(deduped).observe(complete, F.count(F.lit(1)).alias("rows"))
-    split = fill_descriptions(kept).withColumn(
-        "Side", F.when(is_cancelled(), F.lit(CANCELLED)).otherwise(F.lit(VALID))
-    )
-    return split, loaded, distinct, complete
+    groups = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("Copies"))
+    incomplete = F.col("CustomerID").isNull() | F.col("Quantity").isNull()
+    side = F.when(incomplete, INCOMPLETE).when(is_cancelled(), CANCELLED).otherwise(VALID)
+    filled = F.when(incomplete, F.col("Description")).otherwise(F.coalesce("Description", F.lit(UNKNOWN_DESCRIPTION)))
+    return groups.withColumns({"Side": side, "Description": filled})
 
 
 def cleaning_audit(lines: DataFrame) -> DataFrame:

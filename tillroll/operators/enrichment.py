@@ -1,10 +1,9 @@
 """Attaching suppliers and continents to invoice lines.
 
-The continent lookup is small and fixed, so it is broadcast once its row count
-is checked against a bound; past the bound it is joined like any table and
-adaptive execution picks the strategy.  Supplier links grow with the invoices,
-so they are never broadcast by hint: reports first reduce lines to one row per
-invoice, then join, so the join moves invoices rather than lines.
+No join here carries a broadcast hint: Spark picks the strategy from the sizes it
+finds, so a lookup that has grown is joined like any table.  Reports first reduce
+lines to one row per invoice, then join the supplier links, so the join moves
+invoices rather than lines.
 """
 
 from __future__ import annotations
@@ -16,37 +15,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import invoice_key, money_total, weighted_money_total
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
 
-
-_proven_small: dict[tuple[str, int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    The proof is a bounded count (it stops after ``max_rows + 1`` rows), run on
-    the lookup alone; it is remembered per Spark application and lookup plan,
-    so a lookup read by many reports is counted once.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _proven_small.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _proven_small[key] = small
-    return F.broadcast(df) if small else df
-
-
-def attach_continents(
-    lines: DataFrame, continents: DataFrame, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def attach_continents(lines: DataFrame, continents: DataFrame, how: str = "left") -> DataFrame:
     """Add ``Continent`` by exact country name (case, spacing and Unicode matter).
 
     A null country never matches.  ``how='inner'`` drops unmatched lines.
     """
     lookup = continents.select("Country", "Continent").where(F.col("Country").isNotNull())
-    return lines.join(broadcast_if_small(lookup, max_rows), on="Country", how=how)
+    return lines.join(lookup, on="Country", how=how)
 
 
 def trimmed_supplier_links(links: DataFrame) -> DataFrame:
@@ -81,15 +57,16 @@ def supplier_shares(links: DataFrame, trimmed: bool = True) -> DataFrame:
 
 
 def supplier_copies(links: DataFrame) -> DataFrame:
-    """(InvoiceNo, Copies): supplier rows per invoice number exactly as stored.
+    """(InvoiceNo, Copies) for invoice numbers, exactly as stored, with several supplier rows.
 
-    The export repeats a line once per such row; an invoice without a row
-    keeps one copy.
+    The export repeats a line once per such row.  Every other invoice keeps one
+    copy of its lines, so it has no row here and the join side stays small.
     """
     return (
         links.where(F.col("InvoiceNo").isNotNull())
         .groupBy("InvoiceNo")
         .agg(F.count(F.lit(1)).alias("Copies"))
+        .where("Copies > 1")
     )
 
 

@@ -37,12 +37,10 @@ TOP_K = 10
 def positive_lines(distinct: DataFrame) -> DataFrame:
     """Distinct lines read the dashboard's way: null quantity and price as 0, quantity > 0,
     description stripped and upper-cased, ``TotalSales`` = quantity times price."""
-    q = F.coalesce(F.col("Quantity"), F.lit(0).cast("bigint"))
     p = F.coalesce(F.col("UnitPrice"), F.lit(0.0))
     return (
-        distinct.withColumn("Quantity", q)
+        distinct.where(F.col("Quantity") > 0)  # a missing quantity reads as 0, so this drops it too
         .withColumn("UnitPrice", p)
-        .where(F.col("Quantity") > 0)
         .withColumn("Description", normalize_description("Description"))
         .withColumn("TotalSales", F.col("Quantity") * F.col("UnitPrice"))
     )
@@ -124,7 +122,7 @@ def ranked_continents(totals: DataFrame) -> DataFrame:
 def markers(totals: DataFrame, points: DataFrame) -> DataFrame:
     """Map markers from (Continent, Sales): position (0, 0 when unknown), radius and caption."""
     totals = totals.withColumn("TotalSales", to_money("Sales"))
-    lookup = enrichment.broadcast_if_small(points.select("Continent", "Latitude", "Longitude"))
+    lookup = points.select("Continent", "Latitude", "Longitude")
     return totals.join(lookup, on="Continent", how="left").select(
         "Continent",
         "TotalSales",

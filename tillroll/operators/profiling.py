@@ -30,6 +30,15 @@ def long_values(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def every_column(profile: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``profile`` (ColumnName, ...) with a row for each of ``names``; one without values has a Count of 0."""
+    rows = profile.sparkSession.createDataFrame([(name,) for name in names], "ColumnName string")
+    full = rows.join(profile, "ColumnName", "left")
+    if "Count" not in profile.columns:
+        return full
+    return full.withColumn("Count", F.coalesce("Count", F.lit(0).cast("bigint")))
+
+
 def table_overview(df: DataFrame) -> DataFrame:
     """One row per column: Position, ColumnName, DataType, NonNullCount, TotalRows."""
     fields = df.schema.fields
@@ -200,29 +209,32 @@ def profile_numeric(df: DataFrame, columns: Mapping[str, Column], no_deviation:
         ),
     )
     quartiles = _quartile_columns(exact_quantiles(counted))
-    return stats.join(quartiles, on="ColumnName", how="left").select(
+    profile = stats.join(quartiles, on="ColumnName", how="left").select(
         "ColumnName", "Count", "Mean", "StdDev", "Min", "Q1", "Median", "Q3", "Max"
     )
+    return every_column(profile, list(columns))
 
 
 def approx_quartiles(df: DataFrame, columns: Mapping[str, Column], accuracy: int = 10_000) -> DataFrame:
     """Q1, Median and Q3 per column from a bounded-size sketch (rank error about n / accuracy)."""
     values = long_values(df, columns)
     q = F.percentile_approx("Value", list(QUARTILES), accuracy)
-    return values.groupBy("ColumnName").agg(q.alias("q")).select(
+    profile = values.groupBy("ColumnName").agg(q.alias("q")).select(
         "ColumnName", F.col("q")[0].alias("Q1"), F.col("q")[1].alias("Median"), F.col("q")[2].alias("Q3")
     )
+    return every_column(profile, list(columns))
 
 
 def profile_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, Unique, Top (most frequent, ties to the smallest) and Freq per text column."""
     values = long_values(df, {c: F.col(c).cast("string") for c in columns})
     counted = values.groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("cnt"))
-    return counted.groupBy("ColumnName").agg(
+    profile = counted.groupBy("ColumnName").agg(
         F.sum("cnt").cast("bigint").alias("Count"),
         F.count(F.lit(1)).alias("Unique"),
         F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("Value").alias("v"))).alias("top"),
     ).select("ColumnName", "Count", "Unique", F.col("top.v").alias("Top"), (-F.col("top.neg")).alias("Freq"))
+    return every_column(profile, columns).withColumn("Unique", F.coalesce("Unique", F.lit(0).cast("bigint")))
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:

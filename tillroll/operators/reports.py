@@ -339,7 +339,7 @@ def unmapped_countries(distinct: DataFrame, continents: DataFrame) -> DataFrame:
         .groupBy("Country")
         .agg(F.count(F.lit(1)).alias("Lines"))
     )
-    lookup = enrichment.broadcast_if_small(continents.select("Country").where(F.col("Country").isNotNull()))
+    lookup = continents.select("Country").where(F.col("Country").isNotNull())
     return per_country.join(lookup, on="Country", how="left_anti")
 
 

@@ -2,13 +2,14 @@
 
 ``run_batch`` de-duplicates the invoice lines once, stores the distinct lines
 under a working folder (cutting the lineage, so every later step reads
-Parquet instead of repeating the shuffle), writes the processed table and the
-semi-cleaned export, and returns the nine named results as lazy DataFrames
-over the stored tables.
+Parquet instead of repeating the shuffle), writes the processed table, the
+semi-cleaned export and every report, and returns the nine named results as
+read from what was stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,8 +71,9 @@ def run_batch(
 ) -> BatchResults:
     """Run the whole batch job on three input locations, writing both exports under ``out_folder``.
 
-    ``out_folder/processed`` gets the processed table (Parquet, replaced) and
-    ``out_folder/enriched`` the semi-cleaned export (JSON records).  Supplier
+    ``out_folder/processed`` gets the processed table (Parquet, replaced),
+    ``out_folder/enriched`` the semi-cleaned export (JSON records) and
+    ``out_folder/reports/<name>`` each report (Parquet, replaced).  Supplier
     and continent inputs are CSV or Parquet, by ``*_format`` or by extension.
     Any failure stops the run with ``BatchJobError``.
     """
@@ -100,18 +102,32 @@ def run_batch(
     )
     processed = tables.read_parquet_table(spark, processed_path, schemas.PROCESSED, "processed table")
     cancelled = cleaning.cancelled_from_distinct(distinct)
+
+    def stored(name: str, report: Callable[[], DataFrame]) -> DataFrame:
+        def write_and_read() -> DataFrame:
+            df, path = report(), f"{out}/reports/{name}"
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        return _step(f"report {name}", write_and_read)
+
     return BatchResults(
         cleaned_data=processed,
-        country_sales=reports.country_sales(processed),
-        monthly_stats=reports.monthly_stats(processed),
-        best_product_in_france=reports.best_product_in_country(processed, country),
-        busiest_transaction_hour=reports.busiest_hour(processed),
-        supplier_sales=reports.supplier_ranking(processed, links),
-        uk_2011_supplier_sales=reports.supplier_ranking_country_year(
-            processed, links, ranking_country, ranking_year
+        country_sales=stored("country_sales", lambda: reports.country_sales(processed)),
+        monthly_stats=stored("monthly_stats", lambda: reports.monthly_stats(processed)),
+        best_product_in_france=stored(
+            "best_product_in_france", lambda: reports.best_product_in_country(processed, country)
+        ),
+        busiest_transaction_hour=stored("busiest_transaction_hour", lambda: reports.busiest_hour(processed)),
+        supplier_sales=stored("supplier_sales", lambda: reports.supplier_ranking(processed, links)),
+        uk_2011_supplier_sales=stored(
+            "uk_2011_supplier_sales",
+            lambda: reports.supplier_ranking_country_year(processed, links, ranking_country, ranking_year),
+        ),
+        continent_sales=stored("continent_sales", lambda: reports.continent_sales(processed, continents)),
+        continent_with_most_cancellations=stored(
+            "continent_with_most_cancellations", lambda: reports.most_cancelling_continent(cancelled, continents)
         ),
-        continent_sales=reports.continent_sales(processed, continents),
-        continent_with_most_cancellations=reports.most_cancelling_continent(cancelled, continents),
         processed_path=processed_path,
         enriched_path=enriched_path,
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import cleaning, gross
@@ -24,7 +24,8 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_work_folder(spark, "cleaned")
     store_clean_transactions(tables.invoice_lines(spark, folder), out)
     # Declared schema: a run without lines writes no Side folder to infer from.
-    return spark.read.schema(schemas.CLEANED_LINES).parquet(out)
+    stored = spark.read.schema(schemas.CLEANED_LINES).parquet(f"{out}/lines")
+    return stored.where(F.col("Side").isin(cleaning.VALID, cleaning.CANCELLED))
 
 
 CLEAN_TRANSACTIONS_SQL = WITH_CLEANED + """
@@ -36,41 +37,42 @@ FROM cleaned
 
 @dataclass
 class StoredCleaning:
-    """Where the split lines went, and the row counts seen while writing them."""
+    """Where the split lines and the counts went, and the counts."""
 
     valid_path: str
     cancelled_path: str
+    counts_path: str
     rows_loaded: int
     duplicates_removed: int
     incomplete_dropped: int
 
 
 def store_clean_transactions(lines: DataFrame, out_folder: str) -> StoredCleaning:
-    """Write valid and cancelled lines as two Parquet tables in one pass and report counts.
+    """Write valid and cancelled lines as two Parquet tables, and a table of counts.
 
-    One write partitioned by ``Side`` gives the tables ``Side=valid`` and
-    ``Side=cancelled`` from a single de-duplication; the counts are observed
-    during that write.
+    ``out_folder/lines`` is written in one pass, with a folder per side:
+    ``Side=valid``, ``Side=cancelled`` and, to account for every row,
+    ``Side=incomplete``.  The counts (RowsLoaded, DuplicatesRemoved,
+    IncompleteDropped) are summed from what was stored, so a task that ran twice
+    can't distort them, and go to ``out_folder/counts``.
     """
-    split, loaded, distinct, complete = cleaning.observed_split(lines)
-    split.write.mode("overwrite").partitionBy("Side").parquet(out_folder)
-    try:
-        n_loaded = loaded.get["rows"]
-        n_distinct = distinct.get["rows"]
-        n_complete = complete.get["rows"]
-    except Exception:
-        # When the input turns out empty, adaptive execution replaces the plan
-        # with an empty relation and no observation reports; the counts are 0.
-        if lines.limit(1).count() != 0:
-            raise
-        n_loaded = n_distinct = n_complete = 0
     root = out_folder.rstrip("/")
+    cleaning.counted_split(lines).write.mode("overwrite").partitionBy("Side").parquet(f"{root}/lines")
+    stored = lines.sparkSession.read.schema("Copies bigint, Side string").parquet(f"{root}/lines")
+    zero = F.lit(0).cast("bigint")
+    stored.agg(
+        F.coalesce(F.sum("Copies"), zero).alias("RowsLoaded"),
+        F.coalesce(F.sum(F.col("Copies") - 1), zero).alias("DuplicatesRemoved"),
+        F.count_if(F.col("Side") == cleaning.INCOMPLETE).alias("IncompleteDropped"),
+    ).write.mode("overwrite").parquet(f"{root}/counts")
+    counts = lines.sparkSession.read.parquet(f"{root}/counts").first()
     return StoredCleaning(
-        valid_path=f"{root}/Side={cleaning.VALID}",
-        cancelled_path=f"{root}/Side={cleaning.CANCELLED}",
-        rows_loaded=n_loaded,
-        duplicates_removed=n_loaded - n_distinct,
-        incomplete_dropped=n_distinct - n_complete,
+        valid_path=f"{root}/lines/Side={cleaning.VALID}",
+        cancelled_path=f"{root}/lines/Side={cleaning.CANCELLED}",
+        counts_path=f"{root}/counts",
+        rows_loaded=counts.RowsLoaded,
+        duplicates_removed=counts.DuplicatesRemoved,
+        incomplete_dropped=counts.IncompleteDropped,
     )
 
 

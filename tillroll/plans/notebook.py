@@ -87,7 +87,7 @@ SELECT ColumnName, count(v) AS Count, avg(v) AS Mean,
        CASE WHEN ColumnName = 'InvoiceDate' OR count(v) < 2 THEN NULL ELSE stddev_samp(v) END AS StdDev,
        min(v) AS Min, quantile_cont(v, 0.25) AS Q1, quantile_cont(v, 0.5) AS Median,
        quantile_cont(v, 0.75) AS Q3, max(v) AS Max
-FROM long WHERE v IS NOT NULL GROUP BY ColumnName
+FROM long GROUP BY ColumnName
 """
 
 

@@ -26,30 +26,12 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-# Per Spark application and path: whether the stored types equal the declared ones.
-_checked_layouts: dict[tuple[str, str, str], bool] = {}
-
-
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType, what: str) -> DataFrame:
     """Read a Parquet dataset projected onto ``schema``.
 
-    The first read of a path in an application checks the stored columns
-    (a missing one fails with ``MissingColumnsError``) and types; later reads
-    pass the declared schema straight to the reader, which skips reading file
-    footers for schema discovery.  Stored types that differ are cast.
+    Every read checks the columns stored now: a missing one fails with
+    ``MissingColumnsError``, and stored types that differ are cast.
     """
-    key = (spark.sparkContext.applicationId, path, schema.simpleString())
-    exact = _checked_layouts.get(key)
-    if exact is None:
-        stored = spark.read.parquet(path)
-        schemas.require_columns(stored, schema, what)
-        actual = {f.name: f.dataType for f in stored.schema.fields}
-        exact = all(actual[f.name] == f.dataType for f in schema.fields)
-        _checked_layouts[key] = exact
-        if not exact:
-            return schemas.conform(stored, schema, what)
-    if exact:
-        return spark.read.schema(schema).parquet(path)
     return schemas.conform(spark.read.parquet(path), schema, what)
 
 

@@ -5,7 +5,7 @@ does all of the work:
 
 * **Redelivered copies count once.**  A streaming aggregate keyed by the
   record content keeps, per record, its earliest delivery
-  (``min(struct(received_at, feed_id))``) and the micro-batch times at which
+  (by ``received_at``, then ``feed_id``) and the micro-batch times at which
   the record was first and last seen.  The state lives in the state store
   (use the RocksDB provider for large feeds), so the check costs one keyed
   lookup per incoming record, not a scan of everything landed so far.  In
@@ -85,7 +85,7 @@ def first_delivery_updates(stream: DataFrame) -> DataFrame:
         stream.withColumn("seen_at", F.current_timestamp())
         .groupBy(*schemas.FEED_CONTENT_COLUMNS)
         .agg(
-            F.min(F.struct("received_at", "feed_id")).alias("first"),
+            F.min(feed.delivery()).alias("first"),
             F.min("seen_at").alias("first_seen"),
             F.max("seen_at").alias("last_seen"),
         )
@@ -95,9 +95,7 @@ def first_delivery_updates(stream: DataFrame) -> DataFrame:
 def new_records(updates: DataFrame) -> DataFrame:
     """Records of an update batch that were first seen in that batch, as raw feed rows."""
     return updates.where(F.col("first_seen") == F.col("last_seen")).select(
-        F.col("first.feed_id").alias("feed_id"),
-        F.col("first.received_at").alias("received_at"),
-        *schemas.FEED_CONTENT_COLUMNS,
+        *feed.delivery_columns("first"), *schemas.FEED_CONTENT_COLUMNS
     )
 
 
@@ -128,8 +126,9 @@ def batch_totals(typed: DataFrame, continents: DataFrame) -> dict[str, DataFrame
 
 def _write_batch(ingest: FeedIngest, continents: DataFrame):
     def write(updates: DataFrame, batch_id: int) -> None:
-        fresh = new_records(updates)
-        typed = feed.typed_feed(fresh).persist()
+        # Kept, so that the stateful stage runs once for all outputs.
+        fresh = new_records(updates).persist()
+        typed = feed.typed_feed(fresh)
         try:
             part = f"batch={batch_id}"
             typed.drop("Rejected").write.mode("overwrite").parquet(f"{ingest.path(RECORDS)}/{part}")
@@ -137,7 +136,7 @@ def _write_batch(ingest: FeedIngest, continents: DataFrame):
             for name, totals in batch_totals(typed, continents).items():
                 totals.write.mode("overwrite").parquet(f"{ingest.path(name)}/{part}")
         finally:
-            typed.unpersist()
+            fresh.unpersist()
 
     return write
 
@@ -161,7 +160,7 @@ def start_feed_ingest(
     """
     ingest = FeedIngest(target=target, checkpoint=checkpoint or f"{target.rstrip('/')}/_progress")
     updates = first_delivery_updates(feed_stream(spark, source, max_files_per_trigger))
-    lookup = enrichment.broadcast_if_small(continents.select("Country", "Continent"))
+    lookup = continents.select("Country", "Continent")
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(_write_batch(ingest, lookup))
