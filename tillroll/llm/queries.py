@@ -46,7 +46,7 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
     """Token count and digests of the ids and of the decoded bytes, per document."""
     tokenizer = _tokenizer(spark, tokenizer_dir)
     docs = _documents(spark, folder).select("doc_id", "text")
-    return token_digests(bpe.decode(bpe.encode(docs, tokenizer), tokenizer))
+    return token_digests(bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer))
 
 
 def token_digests(decoded: DataFrame) -> DataFrame:
