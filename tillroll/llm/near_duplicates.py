@@ -3,10 +3,11 @@
 A text's bag holds its runs of five words, counted; similarity is the weighted
 Jaccard index, shared count over joint count.  Texts with equal bags are joined
 first, so copies are compared once.  The others meet where one of their
-signature's bands is equal.  There, each is checked against one text of the
-band, and where that leaves a band in several groups, texts of different groups
-are checked with each other as well.  Every check compares the full bags.
-Groups are what the links connect.
+signature's bands is equal.  There, each is checked against the band's most
+typical text, and where that leaves a band in several groups, texts of different
+groups are checked with each other as well, unless so many of a text's shingles
+occur nowhere else that it can't be similar to any.  Every check compares the full
+bags.  Groups are what the links connect.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.bagminhash import signature
 from tillroll.llm.components import components
+from tillroll.llm.sketch import may_repeat, repeated_cells
 from tillroll.llm.tables import free_name, from_files, located, stored
 from tillroll.llm.words import folded_words, run_hashes
 
@@ -101,25 +103,66 @@ def _sketches(rows: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of similar bags: enough to connect all that share a band and are similar."""
     banded = texts.select("bag", F.posexplode("bands").alias("band", "value"))
-    centres = banded.groupBy("band", "value").agg(F.min("bag").alias("centre"), F.count("*").alias("size")).where("size > 1")
-    met = stored(banded.join(centres, ["band", "value"]).select("band", "value", "bag", "centre"), "bands")
-    pairs = met.where("bag != centre").select(F.col("bag").alias("a"), F.col("centre").alias("b")).distinct()
+    shared_bands = banded.groupBy("band", "value").agg(F.count("*").alias("texts")).where("texts > 1")
+    met = stored(banded.join(shared_bands, ["band", "value"]).select("band", "value", "bag"), "bands")
     # The texts that meet another one; only they are read again.
     partners = met.select("bag").distinct().join(texts.select("bag", "locator"), "bag")
     found = stored(partners.join(rows, "locator").select("bag", "text"), "partners")
+    met = stored(met.join(_common_shares(found), "bag"), "bands")
+
+    most_common = F.struct((-F.col("common") / F.col("size")).alias("order"), "bag")
+    centres = met.groupBy("band", "value").agg(
+        F.min_by(F.struct("bag", "size", "common"), most_common).alias("centre"), F.min("size").alias("least"))
+    met = met.join(centres, ["band", "value"])
+    reachable = _may_reach(threshold, "size", "common", "centre.size", "centre.common")
+    pairs = met.where((F.col("bag") != F.col("centre.bag")) & reachable).select(_pair("bag", "centre.bag")).select("pair.*").distinct()
     near_centre = stored(_checked(pairs, found, threshold), "similar")
+
     roots = components(near_centre)
-    split = met.join(roots.withColumnRenamed("node", "bag"), "bag", "left").select(
-        "band", "value", "bag", F.coalesce("root", "bag").alias("root"), "centre")
-    several = split.groupBy("band", "value").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one != other")
-    left = split.join(several, ["band", "value"]).select("band", "value", "bag", "root", "centre")
-    one, other = left.alias("one"), left.alias("other")
+    left = met.where(_may_reach(threshold, "size", "common", "least", "common")).join(
+        roots.withColumnRenamed("node", "bag"), "bag", "left").select(
+        "band", "value", "bag", "size", "common", F.coalesce("root", "bag").alias("root"), F.col("centre.bag").alias("centre"))
+    # The group that most texts of a band are in is its centre's; the others are checked with all outside their own.
+    main = roots.select(F.col("node").alias("centre"), F.col("root").alias("main"))
+    left = stored(left.join(main, "centre", "left").withColumn("main", F.coalesce("main", "centre")), "groups-of-bands")
+    one, other = left.where("root != main").alias("one"), left.alias("other")
     apart = one.join(other, ["band", "value"]).where(
-        "one.root < other.root and one.bag != one.centre and other.bag != one.centre"
-    ).select(F.least("one.bag", "other.bag").alias("b"), F.greatest("one.bag", "other.bag").alias("a")).distinct()
+        (F.col("one.root") != F.col("other.root"))
+        & ((F.col("other.root") == F.col("other.main")) | (F.col("one.bag") < F.col("other.bag")))
+        & (F.col("one.bag") != F.col("one.centre")) & (F.col("other.bag") != F.col("one.centre"))
+        & _may_reach(threshold, "one.size", "one.common", "other.size", "other.common")
+    ).select(_pair("one.bag", "other.bag")).select("pair.*").distinct()
     return stored(near_centre.unionByName(_checked(apart, found, threshold)).distinct(), "similar")
 
 
+def _pair(one: str, other: str) -> Column:
+    return F.struct(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).alias("pair")
+
+
+def _may_reach(threshold: float, size: str, common: str, other_size: str, other_common: str) -> Column:
+    """Whether two bags can be similar, given their sizes and how much of each occurs in other texts at all.
+
+    They share no more than the smaller of the common parts, and need
+    t / (1 + t) of their joint size for a similarity of t.
+    """
+    needed = threshold / (1 + threshold) * (F.col(size) + F.col(other_size))
+    return F.least(common, other_common) >= needed - 1e-6
+
+
+def _common_shares(found: DataFrame) -> DataFrame:
+    """(bag, size, common): each text's number of shingles, and of those that may occur in another text of ``found``."""
+    shared = found.sparkSession.sparkContext.broadcast(repeated_cells(found.select("text"), lambda text: bag_of(text)[0]))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bags = [bag_of(text) for text in batch["text"]]
+            yield pd.DataFrame({
+                "bag": batch["bag"], "size": [counts.sum() for _, counts in bags],
+                "common": [counts[may_repeat(shingles, shared.value)].sum() for shingles, counts in bags]})
+
+    return found.mapInPandas(run, "bag string, size long, common long")
+
+
 def _checked(pairs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts reach the threshold."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
