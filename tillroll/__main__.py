@@ -1,11 +1,15 @@
 """Command line: run the batch job, land workbooks or ingest the feed.
 
     python -m tillroll batch LINES SUPPLIERS CONTINENTS OUT
+    python -m tillroll batch-files FILES_FOLDER CONTINENTS OUT
+    python -m tillroll refresh-reports PROCESSED ENRICHED CONTINENT_POINTS OUT
     python -m tillroll land-workbooks SOURCE_FOLDER TARGET_FOLDER
     python -m tillroll ingest-feed SOURCE_FOLDER TARGET_FOLDER CONTINENTS [--every INTERVAL]
 
 LINES is a Parquet dataset of invoice lines (for example landed workbooks);
 SUPPLIERS and CONTINENTS are CSV files (``*.csv``) or Parquet datasets.
+FILES_FOLDER holds order workbooks (``*.xlsx``) and supplier CSV files as
+delivered.  PROCESSED and ENRICHED are the exports of an earlier batch run.
 Spark settings come from spark-submit or SPARK_* environment as usual.
 """
 
@@ -36,6 +40,12 @@ def main(argv: list[str] | None = None) -> int:
         b.add_argument(name)
     b.add_argument("--suppliers-format", choices=("csv", "parquet"), help="default: by file extension")
     b.add_argument("--continents-format", choices=("csv", "parquet"), help="default: by file extension")
+    d = sub.add_parser("batch-files", help="the batch job from workbooks and supplier CSV files")
+    for name in ("files", "continents", "out"):
+        d.add_argument(name)
+    r = sub.add_parser("refresh-reports", help="refresh the dashboard and notebook tables from stored exports")
+    for name in ("processed", "enriched", "points", "out"):
+        r.add_argument(name)
     w = sub.add_parser("land-workbooks", help="load new workbooks into a Parquet table")
     w.add_argument("source")
     w.add_argument("target")
@@ -61,6 +71,23 @@ def main(argv: list[str] | None = None) -> int:
         answer = headline_answers(res).first()
         print("France spent most on:", answer.BestProduct)
         print("Most lines were sold in the hour from:", answer.BusiestHour)
+    elif args.command == "batch-files":
+        from pyspark.sql import functions as F
+
+        from tillroll.plans.delivered_batch import run_delivered_batch
+        from tillroll.sources import inputs
+
+        files = spark.read.format("binaryFile").load(args.files).select(
+            F.col("path").alias("FileName"), F.col("content").alias("Content"))
+        rows = run_delivered_batch(spark, files, inputs.read_continents(spark, args.continents), args.out)
+        print("report rows stored:", rows.count())
+    elif args.command == "refresh-reports":
+        from tillroll import schemas
+        from tillroll.plans.report_tables import refresh_report_tables
+        from tillroll.sources.tables import read_parquet_table
+
+        points = read_parquet_table(spark, args.points, schemas.CONTINENT_POINTS, "continent positions")
+        print("report rows stored:", refresh_report_tables(spark, args.processed, args.enriched, points, args.out).count())
     elif args.command == "land-workbooks":
         from tillroll.sources.workbooks import land_workbooks
 

@@ -49,13 +49,57 @@ class BatchResults:
         }
 
 
-def _step(name: str, fn):
+def step(name: str, fn):
     try:
         return fn()
     except Exception as exc:
         raise BatchJobError(f"batch step '{name}' failed: {exc}") from exc
 
 
+@dataclass
+class Exports:
+    """The two exports of a batch run, and what its reports read."""
+
+    processed: DataFrame
+    cancelled: DataFrame
+    processed_path: str
+    enriched_path: str
+
+
+def store_exports(
+    spark: SparkSession,
+    lines: DataFrame,
+    links: DataFrame,
+    continents: DataFrame,
+    out_folder: str,
+    work_folder: str | None = None,
+) -> Exports:
+    """De-duplicate the lines once, and write the processed table and the semi-cleaned export from them."""
+    work = work_folder or fresh_work_folder(spark, "batch")
+    distinct_path = f"{work.rstrip('/')}/distinct_lines"
+    out = out_folder.rstrip("/")
+    processed_path, enriched_path = f"{out}/processed", f"{out}/enriched"
+    step(
+        "de-duplicate lines",
+        lambda: cleaning.distinct_lines(lines).write.mode("overwrite").parquet(distinct_path),
+    )
+    distinct = tables.read_parquet_table(spark, distinct_path, schemas.INVOICE_LINES, "distinct lines")
+    step(
+        "write processed table",
+        lambda: sinks.write_processed(cleaning.processed_from_distinct(distinct), processed_path),
+    )
+    step(
+        "write semi-cleaned export",
+        lambda: sinks.write_json_records(gross.enriched_lines(distinct, continents, links), enriched_path),
+    )
+    return Exports(
+        processed=tables.read_parquet_table(spark, processed_path, schemas.PROCESSED, "processed table"),
+        cancelled=cleaning.cancelled_from_distinct(distinct),
+        processed_path=processed_path,
+        enriched_path=enriched_path,
+    )
+
+
 def run_batch(
     spark: SparkSession,
     lines_path: str,
@@ -77,31 +121,14 @@ def run_batch(
     and continent inputs are CSV or Parquet, by ``*_format`` or by extension.
     Any failure stops the run with ``BatchJobError``.
     """
-    lines = _step("read invoice lines", lambda: inputs.read_lines(spark, lines_path))
-    links = _step("read supplier links", lambda: inputs.read_suppliers(spark, suppliers_path, suppliers_format))
-    continents = _step(
+    lines = step("read invoice lines", lambda: inputs.read_lines(spark, lines_path))
+    links = step("read supplier links", lambda: inputs.read_suppliers(spark, suppliers_path, suppliers_format))
+    continents = step(
         "read continent lookup", lambda: inputs.read_continents(spark, continents_path, continents_format)
     )
-    work = work_folder or fresh_work_folder(spark, "batch")
-    distinct_path = f"{work.rstrip('/')}/distinct_lines"
+    tables_of_run = store_exports(spark, lines, links, continents, out_folder, work_folder)
+    processed, cancelled = tables_of_run.processed, tables_of_run.cancelled
     out = out_folder.rstrip("/")
-    processed_path, enriched_path = f"{out}/processed", f"{out}/enriched"
-
-    _step(
-        "de-duplicate lines",
-        lambda: cleaning.distinct_lines(lines).write.mode("overwrite").parquet(distinct_path),
-    )
-    distinct = tables.read_parquet_table(spark, distinct_path, schemas.INVOICE_LINES, "distinct lines")
-    _step(
-        "write processed table",
-        lambda: sinks.write_processed(cleaning.processed_from_distinct(distinct), processed_path),
-    )
-    _step(
-        "write semi-cleaned export",
-        lambda: sinks.write_json_records(gross.enriched_lines(distinct, continents, links), enriched_path),
-    )
-    processed = tables.read_parquet_table(spark, processed_path, schemas.PROCESSED, "processed table")
-    cancelled = cleaning.cancelled_from_distinct(distinct)
 
     def stored(name: str, report: Callable[[], DataFrame]) -> DataFrame:
         def write_and_read() -> DataFrame:
@@ -109,7 +136,7 @@ def run_batch(
             df.write.mode("overwrite").parquet(path)
             return spark.read.schema(df.schema).parquet(path)
 
-        return _step(f"report {name}", write_and_read)
+        return step(f"report {name}", write_and_read)
 
     return BatchResults(
         cleaned_data=processed,
@@ -128,8 +155,8 @@ def run_batch(
         continent_with_most_cancellations=stored(
             "continent_with_most_cancellations", lambda: reports.most_cancelling_continent(cancelled, continents)
         ),
-        processed_path=processed_path,
-        enriched_path=enriched_path,
+        processed_path=tables_of_run.processed_path,
+        enriched_path=tables_of_run.enriched_path,
     )
 
 

@@ -27,8 +27,14 @@ class DashboardViews:
 
 
 def refresh_dashboard(enriched: DataFrame, points: DataFrame) -> DashboardViews:
-    """The four dashboard views from enriched export rows (one row per supplier copy)."""
-    lines = gross.positive_lines(enriched)
+    """The four dashboard views from enriched export rows (one row per supplier copy).
+
+    The export is parsed once, into a table of the columns the views read.
+    """
+    spark, work = enriched.sparkSession, fresh_work_folder(enriched.sparkSession, "dashboard-lines")
+    gross.positive_lines(enriched).select(
+        "StockCode", "Description", "InvoiceDate", "Continent", "TotalSales").write.parquet(work)
+    lines = spark.read.parquet(work)
     per_continent = ranking.non_null_keys(gross.line_totals(lines, [("Continent", F.col("Continent"))]), ["Continent"])
     products = ranking.non_null_keys(
         gross.line_totals(lines, [("StockCode", F.col("StockCode")), ("Description", F.col("Description"))]),

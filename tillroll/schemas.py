@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DecimalType,
     DoubleType,
@@ -49,6 +50,9 @@ CONTINENT_POINTS = _schema(
     ("Continent", StringType()), ("Latitude", DoubleType()), ("Longitude", DoubleType())
 )
 
+# Workbooks and CSV files as delivered, one row per file.
+DELIVERED_FILES = _schema(("FileName", StringType()), ("Content", BinaryType()))
+
 # Web-shop record feed, text fields untyped as received.
 LINE_FEED = _schema(
     ("feed_id", LongType()),
@@ -109,6 +113,7 @@ __all__ = [
     "CLEANED_LINES",
     "COUNTRY_CONTINENTS",
     "CONTINENT_POINTS",
+    "DELIVERED_FILES",
     "ENRICHED",
     "FEED_CONTENT_COLUMNS",
     "FEED_NUMBER",

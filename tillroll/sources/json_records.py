@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType
@@ -33,6 +35,18 @@ def _whole(col: str) -> F.Column:
     return F.when(c == F.floor(c), c.try_cast("bigint"))
 
 
+def require_record_columns(spark: SparkSession, path: str) -> None:
+    """Fail when the records under ``path`` (one object per line) lack a column of the export.
+
+    Every record holds every key, so the first one tells; an export without
+    records passes.
+    """
+    first = spark.read.text(path).first()
+    missing = [n for n in WIRE_SCHEMA.fieldNames() if first and n not in json.loads(first.value)]
+    if missing:
+        raise schemas.MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
+
+
 def read_json_records(spark: SparkSession, path: str, array_files: bool = True) -> DataFrame:
     """Typed enriched lines from JSON files.
 

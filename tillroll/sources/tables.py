@@ -19,6 +19,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "country_continents": schemas.COUNTRY_CONTINENTS,
     "continent_points": schemas.CONTINENT_POINTS,
     "line_feed": schemas.LINE_FEED,
+    "delivered_files": schemas.DELIVERED_FILES,
 }
 
 
@@ -58,3 +59,7 @@ def continent_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "line_feed")
+
+
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "delivered_files")
