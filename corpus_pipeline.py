@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, decontaminate, exact_dedup, near_duplicates, queries, toxicity
-from tillroll.llm.tables import corpus_table, free_name, small_batches, stored
+from tillroll.llm.tables import corpus_table, free_name, prepare_tasks, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the labelled ones, doesn't call toxic."""
-    small_batches(spark)
+    prepare_tasks(spark)
     model = queries.toxicity_model(docs, corpus_table(spark, folder, "labels"))
     score = free_name(docs.columns, "toxicity")
     return toxicity.score(docs, model, output=score).where(F.col(score) < queries.TOXIC_FROM).drop(score)
@@ -33,19 +33,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    small_batches(spark)
+    prepare_tasks(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    small_batches(spark)
+    prepare_tasks(spark)
     return decontaminate.without_contaminated(docs, corpus_table(spark, folder, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their token ids (binary, four bytes each) and the number of tokens."""
-    small_batches(spark)
+    prepare_tasks(spark)
     tokenizer = bpe.Tokenizer.from_file(spark, os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE))
     return bpe.encode(docs, tokenizer).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 

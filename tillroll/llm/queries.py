@@ -19,7 +19,7 @@ from tillroll.llm import (
     toxicity,
     url_filter,
 )
-from tillroll.llm.tables import corpus_table, small_batches
+from tillroll.llm.tables import corpus_table, prepare_tasks
 from tillroll.sources.work import fresh_work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -34,7 +34,7 @@ URL_RULES = [
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    small_batches(spark)
+    prepare_tasks(spark)
     return corpus_table(spark, folder, "documents")
 
 

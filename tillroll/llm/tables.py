@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import tillroll
+from tillroll.sources.shipping import ship_package
 from tillroll.sources.work import fresh_work_folder
 
 
@@ -14,8 +16,12 @@ def corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python about 4 MB at a time, so that long ones don't fill the executors' memory."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make this package importable in tasks, and hand them texts about 4 MB at a time.
+
+    Larger batches of long texts would fill the executors' memory.
+    """
+    ship_package(spark, tillroll)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
