@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
 import tempfile
@@ -22,9 +23,9 @@ def _rows(df):
 
 # Made-up invoice lines for the tests, with a null country and a null customer.
 LINES = [
-    ("536365", "85123A", "HOLDER", 6, ts("2010-12-01 08:26"), 2.55, 17850, "United Kingdom"),
-    ("C536366", "71053", "ORNAMENT", -6, ts("2010-12-01 08:28"), 3.39, 17850, None),
-    ("536367", "84406B", " crème ", 2, ts("2010-12-01 08:34"), 5.0, None, "France"),
+    ("810001", "60210", "BRASS BELL", 12, ts("2012-04-17 15:42"), 0.85, 7001, "Portugal"),
+    ("C810002", "60377B", "SOAP DISH", -3, ts("2012-04-18 09:05"), 4.20, 7002, None),
+    ("810003", "60415", " jeté ", 1, ts("2012-04-19 12:30"), 18.0, None, "Japan"),
 ]
 
 
@@ -50,29 +51,29 @@ def test_json_records_round_trip(spark):
 def test_json_array_files_with_whole_numbers_as_floats(spark):
     folder = tempfile.mkdtemp(prefix="json-array-")
     record = {
-        "InvoiceNo": "536365", "StockCode": "85123A", "Description": "HOLDER", "Quantity": 6.0,
-        "InvoiceDate": 1291191960000, "UnitPrice": 2.55, "CustomerID": 17850.0, "Country": "France",
-        "Continent": "Europe", "Fournisseur": None,
+        "InvoiceNo": "810010", "StockCode": "60210", "Description": "BRASS BELL", "Quantity": 12.0,
+        "InvoiceDate": 1334677320000, "UnitPrice": 0.85, "CustomerID": 7001.0, "Country": "Japan",
+        "Continent": "Asia", "Fournisseur": None,
     }
     with open(os.path.join(folder, "part-1.json"), "w") as fh:
-        json.dump([record, dict(record, InvoiceNo="536366", CustomerID=None)], fh, indent=2)
+        json.dump([record, dict(record, InvoiceNo="810011", CustomerID=None)], fh, indent=2)
     back = json_records.read_json_records(spark, folder, array_files=True).orderBy("InvoiceNo").collect()
-    assert back[0].Quantity == 6 and back[0].CustomerID == 17850
-    assert back[0].InvoiceDate == ts("2010-12-01 08:26") and back[1].CustomerID is None
+    assert back[0].Quantity == 12 and back[0].CustomerID == 7001
+    assert back[0].InvoiceDate == ts("2012-04-17 15:42") and back[1].CustomerID is None
 
 
 def test_supplier_csv_keeps_keys_exactly(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(folder, "suppliers.csv"), "w") as fh:
-        fh.write('InvoiceNo,Fournisseur\n"536365","F001"\n"536366 ","F002 "\n"\t536367",\n"0042","F003"\n')
+        fh.write('InvoiceNo,Fournisseur\n"810001","F9"\n"810002 ","F8 "\n"\t810003",\n"0042","F7\n(new)"\n')
     rows = [tuple(r) for r in csv_files.read_supplier_csv(spark, folder).collect()]
-    assert rows == [("536365", "F001"), ("536366 ", "F002 "), ("\t536367", None), ("0042", "F003")]
+    assert rows == [("810001", "F9"), ("810002 ", "F8 "), ("\t810003", None), ("0042", "F7\n(new)")]
 
 
 def test_supplier_csv_without_required_header_fails(spark):
     folder = tempfile.mkdtemp(prefix="csv-bad-")
     with open(os.path.join(folder, "suppliers.csv"), "w") as fh:
-        fh.write("InvoiceNo,Supplier\n536365,F001\n")
+        fh.write("InvoiceNo,Supplier\n810001,F9\n")
     with pytest.raises(Exception):
         csv_files.read_supplier_csv(spark, folder).collect()
 
@@ -112,18 +113,18 @@ def test_workbook_landing_is_incremental_and_rejects_bad_headers(spark):
     root = tempfile.mkdtemp(prefix="workbooks-")
     source, target = os.path.join(root, "in"), os.path.join(root, "landed")
     os.makedirs(source)
-    # 40513.35 is the serial date of 2010-12-01 08:24; digits stored as numbers stay text.
-    _workbook(os.path.join(source, "a.xlsx"), [[536365, "85123A", " HOLDER ", 6, 40513.35, 2.55, 17850, "France"]])
+    # 41016.75 is the serial date of 2012-04-17 18:00; digits stored as numbers stay text.
+    _workbook(os.path.join(source, "a.xlsx"), [[810001, "60377B", " SOAP DISH ", 3, 41016.75, 4.2, 7002, "Japan"]])
     _workbook(os.path.join(source, "bad.xlsx"), [["x"]], header=["InvoiceNo", "Other"])
     first = workbooks.land_workbooks(spark, source, target).collect()
     assert [tuple(r) for r in first] == [
-        ("536365", "85123A", " HOLDER ", 6, ts("2010-12-01 08:24"), 2.55, 17850, "France")
+        ("810001", "60377B", " SOAP DISH ", 3, ts("2012-04-17 18:00"), 4.2, 7002, "Japan")
     ]
     assert [r.File.endswith("bad.xlsx") for r in workbooks.failed_files(spark, target).collect()] == [True]
-    _workbook(os.path.join(source, "b.xlsx"), [["C536366", "71053", None, -1, 40513.5, 3.39, None, None]])
+    _workbook(os.path.join(source, "b.xlsx"), [["C810002", "60415", None, -1, 41017.5, 18.0, None, None]])
     second = workbooks.land_workbooks(spark, source, target)
     assert second.count() == 2
-    assert second.where("InvoiceNo = 'C536366' AND CustomerID IS NULL AND Description IS NULL").count() == 1
+    assert second.where("InvoiceNo = 'C810002' AND CustomerID IS NULL AND Description IS NULL").count() == 1
 
 
 def test_store_clean_transactions_reports_counts(spark):
@@ -149,15 +150,28 @@ def test_missing_required_column_fails_the_read(spark):
 
 def test_batch_workbook_read(spark):
     folder = tempfile.mkdtemp(prefix="wb-")
-    _workbook(os.path.join(folder, "a.xlsx"), [["1", "A", "X", 1, 40513.0, 1.0, 5, "France"]])
+    _workbook(os.path.join(folder, "a.xlsx"), [["1", "A", "X", 1, 41016.0, 1.0, 5, "Japan"]])
     rows = [tuple(r) for r in workbooks.read_workbooks(spark, folder).collect()]
-    assert rows == [("1", "A", "X", 1, ts("2010-12-01 00:00"), 1.0, 5, "France")]
+    assert rows == [("1", "A", "X", 1, ts("2012-04-17 00:00"), 1.0, 5, "Japan")]
+
+
+def test_reading_aids_and_dates_counted_from_1904():
+    path = os.path.join(tempfile.mkdtemp(prefix="wb-1904-"), "a.xlsx")
+    _workbook(path, [["1", "A", "ベル", 1, 39554.5, 1.0, 5, "Japan"]])
+    content = io.BytesIO()
+    with zipfile.ZipFile(path) as old, zipfile.ZipFile(content, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            text = text.replace("<sheets>", '<workbookPr date1904="1"/><sheets>')
+            new.writestr(name, text.replace("ベル</t>", '</t><r><t>ベ</t></r><r><t>ル</t></r><rPh sb="0" eb="2"><t>beru</t></rPh>'))
+    frame = next(workbooks.decode_workbook("a.xlsx", content.getvalue()))
+    assert frame["Description"][0] == "ベル" and frame["InvoiceDate"][0] == ts("2012-04-17 12:00")
 
 
 def test_workbook_decoding_in_chunks_and_broken_files():
     folder = tempfile.mkdtemp(prefix="wb-chunks-")
     path = os.path.join(folder, "a.xlsx")
-    _workbook(path, [[str(i), "A", "X", 1, 40513.0, 1.0, 5, "France"] for i in range(5)])
+    _workbook(path, [[str(i), "A", "X", 1, 41016.0, 1.0, 5, "Japan"] for i in range(5)])
     frames = list(workbooks.decode_workbook(path, open(path, "rb").read(), chunk=2))
     assert [len(f) for f in frames] == [2, 2, 1]
     # Deliberately corrupted bytes, made up for the test.

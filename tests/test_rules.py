@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.helpers import continents_df, lines_df, links_df, ts
 from tillroll.functions import (
     from_epoch_millis,
+    is_unreadable,
     normalize_description,
     read_number,
     read_whole_number,
@@ -139,14 +140,34 @@ def test_exact_totals_do_not_depend_on_partitions(spark):
 
 
 def test_reading_numbers_from_text(spark):
-    df = spark.createDataFrame([("x",), ("NaN",), ("1.5",), ("17850.0",), (" 12 ",), ("1e2",), ("",), (None,)], "s string")
+    df = spark.createDataFrame([("x",), ("NaN",), ("1.5",), ("7001.0",), (" 12 ",), ("1e2",), ("",), (None,)], "s string")
     got = [(r.n, r.w) for r in df.select(read_number("s").alias("n"), read_whole_number("s").alias("w")).collect()]
     assert got == [
-        (None, None), (None, None), (Decimal("1.5000"), None), (Decimal("17850.0000"), 17850),
+        (None, None), (None, None), (Decimal("1.5000"), None), (Decimal("7001.0000"), 7001),
         (Decimal("12.0000"), 12), (Decimal("100.0000"), 100), (None, None), (None, None),
     ]
 
 
+def test_profile_of_more_values_than_a_sketch_holds(spark):
+    values = np.random.default_rng(3).gamma(2.0, 50.0, 70_001).round(1)
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(5)
+    got = profiling.profile_numeric(df, {"v": F.col("v"), "few": F.when(F.col("v") < 1, F.col("v"))}).collect()
+    for row, sample in zip(got, (values, values[values < 1]), strict=True):
+        assert row.Count == len(sample)
+        want = [sample.mean(), sample.std(ddof=1), sample.min(), *np.quantile(sample, [0.25, 0.5, 0.75]), sample.max()]
+        assert tuple(row)[2:] == pytest.approx(want)
+
+
+def test_numbers_that_do_not_fit_are_reported(spark):
+    texts = ["7001.0000001", "7001." + "0" * 20 + "1", "123456789012345", "1e40", "9223372036854775807", "", None, "5"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select(read_number("s"), is_unreadable("s"), read_whole_number("s"), is_unreadable("s", whole=True)).collect()
+    assert [(r[1], r[2], r[3]) for r in got] == [
+        (False, None, True), (False, None, True), (True, 123456789012345, False), (True, None, True),
+        (True, 9223372036854775807, False), (False, None, False), (False, None, False), (False, 5, False),
+    ]
+
+
 def test_epoch_millis_both_ways(spark):
     df = spark.createDataFrame([(1291191960000,)], "ms long")
     row = df.select(from_epoch_millis("ms").alias("t")).select("t", to_epoch_millis("t").alias("back")).first()

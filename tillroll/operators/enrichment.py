@@ -70,6 +70,16 @@ def supplier_copies(links: DataFrame) -> DataFrame:
     )
 
 
+def join_by_invoice(lines: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join on ``InvoiceNo``, with lines that lack one spread over all tasks.
+
+    Those match nothing, but would otherwise all hash to the same task.
+    """
+    missing = F.concat(F.lit("\0"), F.xxhash64(*lines.columns).cast("string"))
+    keyed = lines.withColumn("_invoice", F.coalesce("InvoiceNo", missing))
+    return keyed.join(right.withColumnRenamed("InvoiceNo", "_invoice"), "_invoice", "left").drop("_invoice")
+
+
 def attach_suppliers_trimmed(lines: DataFrame, links: DataFrame) -> DataFrame:
     """Lines with ``InvoiceNo`` stripped and every matching supplier row attached.
 
@@ -78,13 +88,13 @@ def attach_suppliers_trimmed(lines: DataFrame, links: DataFrame) -> DataFrame:
     """
     keyed = lines.withColumn("InvoiceNo", invoice_key("InvoiceNo"))
     right = trimmed_supplier_links(links).withColumnRenamed("InvoiceKey", "InvoiceNo")
-    return keyed.join(right, on="InvoiceNo", how="left")
+    return join_by_invoice(keyed, right)
 
 
 def attach_suppliers_as_stored(lines: DataFrame, links: DataFrame) -> DataFrame:
     """Lines with every supplier row whose invoice number is exactly equal, untrimmed."""
     right = links.select("InvoiceNo", "Fournisseur").where(F.col("InvoiceNo").isNotNull())
-    return lines.join(right, on="InvoiceNo", how="left")
+    return join_by_invoice(lines, right)
 
 
 def supplier_revenue(

@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
+    line_amount,
     marker_caption,
     marker_radius,
     money_total,
     month_start,
     normalize_description,
+    not_cancelled,
     sales_label,
     to_money,
     weighted_money_total,
@@ -85,7 +87,7 @@ def gross_totals(
         weighted = per_invoice.join(copies, on="InvoiceNo", how="left")
         amount = "Sales"
     else:
-        weighted = lines.join(copies, on="InvoiceNo", how="left")
+        weighted = enrichment.join_by_invoice(lines, copies)
         amount = "TotalSales"
     return weighted.groupBy(*names).agg(
         weighted_money_total(amount, F.coalesce(F.col("Copies"), F.lit(1))).alias("Sales")
@@ -216,18 +218,19 @@ def line_totals(lines: DataFrame, groups: Sequence[tuple[str, Column]]) -> DataF
     )
 
 
-def gross_vs_valid_by_continent(
-    valid_by_continent: DataFrame, distinct: DataFrame, continents: DataFrame, links: DataFrame
-) -> DataFrame:
+def gross_vs_valid_by_continent(distinct: DataFrame, continents: DataFrame, links: DataFrame) -> DataFrame:
     """Valid revenue beside gross sales per continent; a side without lines shows 0.
 
-    ``valid_by_continent`` is (Continent, ValidRevenue decimal).
+    Both are summed side by side per invoice and country, so lines are made
+    distinct once.
     """
-    gross = continent_gross(distinct, continents, links).withColumnRenamed("Sales", "GrossSales")
-    both = valid_by_continent.join(gross, on="Continent", how="full_outer")
-    zero = F.lit(0).cast("decimal(38,6)")
-    return both.select(
-        "Continent",
-        to_money(F.coalesce(F.col("ValidRevenue"), zero)).alias("ValidRevenue"),
-        to_money(F.coalesce(F.col("GrossSales"), zero)).alias("GrossSales"),
-    )
+    valid = F.col("CustomerID").isNotNull() & F.col("Quantity").isNotNull() & not_cancelled()
+    sold = F.col("Quantity") > 0
+    gross = F.col("Quantity") * F.coalesce("UnitPrice", F.lit(0.0))
+    per_invoice = distinct.where(F.col("Country").isNotNull() & (valid | sold)).groupBy("InvoiceNo", "Country").agg(
+        money_total(F.when(valid, line_amount())).alias("Valid"), money_total(F.when(sold, gross)).alias("Gross"))
+    copies = F.coalesce("Copies", F.lit(1))
+    per_country = per_invoice.join(enrichment.supplier_copies(links), "InvoiceNo", "left").groupBy("Country").agg(
+        F.sum("Valid").alias("Valid"), weighted_money_total("Gross", copies).alias("Gross"))
+    return enrichment.attach_continents(per_country, continents, how="inner").groupBy("Continent").agg(
+        to_money(F.sum("Valid")).alias("ValidRevenue"), to_money(F.sum("Gross")).alias("GrossSales"))

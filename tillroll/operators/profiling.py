@@ -1,9 +1,8 @@
 """Table profiles: shape, numeric summaries with exact quartiles, text summaries.
 
-Every profile unpivots the profiled columns into (ColumnName, Value) rows and
-aggregates per column, so the work is spread over all tasks whatever the
-number of columns.  Exact quartiles avoid holding a column's values in one
-task: see ``exact_quantiles``.
+Text profiles unpivot the profiled columns into (ColumnName, Value) rows and
+aggregate per column.  Numeric ones need a plain aggregate, and order only the
+values near a quartile: see ``profile_numeric``.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import to_epoch_millis
-from tillroll.sources.work import require_checkpoint_dir
+from tillroll.sources.work import fresh_work_folder, require_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
+SKETCH_ACCURACY = 10_000
 
 
 def long_values(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -79,60 +79,32 @@ def value_counts(values: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
-def moments(counted: DataFrame) -> DataFrame:
-    """Count, Mean, StdDev (sample, two-pass), Min and Max per column from value counts."""
-    first = counted.groupBy("ColumnName").agg(
-        F.sum("cnt").alias("Count"),
-        (F.sum(F.col("Value") * F.col("cnt")) / F.sum("cnt")).alias("Mean"),
-        F.min("Value").alias("Min"),
-        F.max("Value").alias("Max"),
-    )
-    # One mean per profiled column: the broadcast is bounded by the column count.
-    spread = (
-        counted.join(F.broadcast(first.select("ColumnName", "Mean")), on="ColumnName")
-        .groupBy("ColumnName")
-        .agg(F.sum(F.col("cnt") * (F.col("Value") - F.col("Mean")) ** 2).alias("ss"))
-    )
-    return first.join(spread, on="ColumnName").select(
-        "ColumnName",
-        F.col("Count").cast("bigint").alias("Count"),
-        "Mean",
-        F.when(F.col("Count") >= 2, F.sqrt(F.col("ss") / (F.col("Count") - 1))).alias("StdDev"),
-        "Min",
-        "Max",
-    )
+def quartile_positions(count: int, probs: Sequence[float] = QUARTILES) -> list[tuple[float, int, int, float]]:
+    """(p, lower rank, upper rank, share of the upper) of each quantile of ``count`` sorted values."""
+    positions = [(count - 1) * float(p) for p in probs] if count else []
+    return [(float(p), math.floor(x), math.ceil(x), x - math.floor(x)) for p, x in zip(probs, positions)]
 
 
-def _locate_ranks(ranges: list, probs: Sequence[float]) -> tuple[list[tuple], list[tuple]]:
-    """From per-range counts, the ranks each quantile needs and the range holding each.
+def _locate_ranks(ranges: list, wanted: Mapping[str, Sequence[tuple]]) -> list[tuple]:
+    """(ColumnName, part, rank, start) for each wanted rank: the value range that holds it, and where that starts.
 
-    ``ranges`` holds (ColumnName, part, rcnt, rmin) rows, at most ranges x
-    columns of them.  Returns targets (ColumnName, p, lo, hi, frac) and located
-    ranks (ColumnName, part, rank, start).
+    ``ranges`` holds (ColumnName, part, rcnt, rmin) rows, at most ranges x columns of them.
     """
-    by_column: dict[str, list] = {}
-    for r in ranges:
-        by_column.setdefault(r.ColumnName, []).append(r)
-    targets, located = [], set()
-    for column, rows in by_column.items():
-        rows.sort(key=lambda r: r.rmin)
-        starts, total = [], 0
-        for r in rows:
-            starts.append((r.part, total, r.rcnt))
-            total += r.rcnt
-        for p in probs:
-            pos = (total - 1) * float(p)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            targets.append((column, float(p), lo, hi, pos - lo))
-            for rank in (lo, hi):
-                for part, start, cnt in starts:
-                    if start <= rank < start + cnt:
-                        located.add((column, part, rank, start))
-                        break
-    return targets, sorted(located)
-
-
-def exact_quantiles(counted: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
+    located = set()
+    for column, positions in wanted.items():
+        start = 0
+        for r in sorted((r for r in ranges if r.ColumnName == column), key=lambda r: r.rmin):
+            located |= {
+                (column, r.part, rank, start)
+                for _, lo, hi, _ in positions for rank in (lo, hi) if start <= rank < start + r.rcnt
+            }
+            start += r.rcnt
+    return sorted(located)
+
+
+def exact_quantiles(
+    counted: DataFrame, probs: Sequence[float] = QUARTILES, wanted: Mapping[str, Sequence[tuple]] | None = None
+) -> DataFrame:
     """Exact, linearly interpolated quantiles per column from ``value_counts`` output.
 
     The value at position (n - 1) p of the sorted values, counting from 0,
@@ -142,7 +114,8 @@ def exact_quantiles(counted: DataFrame, probs: Sequence[float] = QUARTILES) -> D
     per value range, a summary of at most ranges x columns rows, from which
     the ranks each quantile needs and the ranges holding them follow.  Only
     those ranges are then walked in value order, each the size of one shuffle
-    partition.  Returns (ColumnName, p, Value).
+    partition.  ``wanted`` gives other ranks per column, as ``quartile_positions``
+    does.  Returns (ColumnName, p, Value).
     """
     spark = counted.sparkSession
     ranges = (
@@ -150,7 +123,13 @@ def exact_quantiles(counted: DataFrame, probs: Sequence[float] = QUARTILES) -> D
         .agg(F.sum("cnt").alias("rcnt"), F.min("Value").alias("rmin"))
         .collect()
     )
-    targets, located = _locate_ranks(ranges, probs)
+    if wanted is None:
+        counts: dict[str, int] = {}
+        for r in ranges:
+            counts[r.ColumnName] = counts.get(r.ColumnName, 0) + r.rcnt
+        wanted = {column: quartile_positions(n, probs) for column, n in counts.items()}
+    targets = [(column, *position) for column, positions in wanted.items() for position in positions]
+    located = _locate_ranks(ranges, wanted)
     target_df = spark.createDataFrame(targets, "ColumnName string, p double, lo long, hi long, frac double")
     if not located:
         return target_df.select("ColumnName", "p", F.lit(None).cast("double").alias("Value")).limit(0)
@@ -175,14 +154,6 @@ def exact_quantiles(counted: DataFrame, probs: Sequence[float] = QUARTILES) -> D
     )
 
 
-def _quartile_columns(quantiles: DataFrame) -> DataFrame:
-    return quantiles.groupBy("ColumnName").agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("Value"))).alias("Q1"),
-        F.max(F.when(F.col("p") == 0.5, F.col("Value"))).alias("Median"),
-        F.max(F.when(F.col("p") == 0.75, F.col("Value"))).alias("Q3"),
-    )
-
-
 def numeric_profile_columns(processed: DataFrame) -> dict[str, Column]:
     """The processed table's numeric and time columns as doubles (time in epoch seconds)."""
     return {
@@ -198,21 +169,47 @@ def numeric_profile_columns(processed: DataFrame) -> dict[str, Column]:
 def profile_numeric(df: DataFrame, columns: Mapping[str, Column], no_deviation: Sequence[str] = ()) -> DataFrame:
     """Count, Mean, StdDev (sample), Min, Q1, Median, Q3, Max per column over non-null values.
 
-    The input is read once, into the checkpointed value counts; every
-    statistic is computed from those.
+    The profiled columns are stored once.  One aggregate gives all but the
+    quartiles, and from a sketch, bounds within which each quartile must lie.
+    Only values inside these bounds are then counted and ordered.
     """
-    counted = value_counts(long_values(df, columns))
-    stats = moments(counted).withColumn(
-        "StdDev",
-        F.when(F.col("ColumnName").isin(list(no_deviation)), F.lit(None).cast("double")).otherwise(
-            F.col("StdDev")
-        ),
-    )
-    quartiles = _quartile_columns(exact_quantiles(counted))
-    profile = stats.join(quartiles, on="ColumnName", how="left").select(
-        "ColumnName", "Count", "Mean", "StdDev", "Min", "Q1", "Median", "Q3", "Max"
-    )
-    return every_column(profile, list(columns))
+    spark = df.sparkSession
+    path = fresh_work_folder(spark, "profile")
+    names = list(columns)
+    df.select(*(columns[name].cast("double").alias(f"c{i}") for i, name in enumerate(names))).write.parquet(path)
+    values = spark.read.schema(", ".join(f"c{i} double" for i in range(len(names)))).parquet(path)
+
+    # The sketch's ranks are off by 1 / SKETCH_ACCURACY of the count at most.
+    slack = 2 / SKETCH_ACCURACY
+    edges = [min(max(p + side * slack, 0.0), 1.0) for p in QUARTILES for side in (-1, 1)]
+    summary = values.agg(*(
+        F.struct(
+            F.count(f"c{i}").alias("n"), F.avg(f"c{i}").alias("mean"), F.stddev_samp(f"c{i}").alias("deviation"),
+            F.min(f"c{i}").alias("least"), F.max(f"c{i}").alias("most"),
+            F.percentile_approx(f"c{i}", edges, SKETCH_ACCURACY).alias("edges")).alias(f"c{i}")
+        for i in range(len(names)))).first()
+    bounds = {}
+    for i in range(len(names)):
+        s = summary[i]
+        for k, position in enumerate(quartile_positions(s.n)):
+            # Of few values, a bound could cut off the neighbour to interpolate with.
+            narrow = s.n > 2 * SKETCH_ACCURACY
+            bounds[f"{i}:{k}"] = (i, position, *(s.edges[2 * k : 2 * k + 2] if narrow else (s.least, s.most)))
+    quartiles: dict[tuple[int, float], float] = {}
+    if bounds:
+        below = values.agg(*(F.count_if(F.col(f"c{i}") < low).alias(key) for key, (i, _, low, _) in bounds.items())).first()
+        inside = {key: F.when(F.col(f"c{i}").between(low, high), F.col(f"c{i}")) for key, (i, _, low, high) in bounds.items()}
+        wanted = {
+            key: [(p, lo - below[key], hi - below[key], share)] for key, (_, (p, lo, hi, share), _, _) in bounds.items()}
+        found = exact_quantiles(value_counts(long_values(values, inside)), wanted=wanted).collect()
+        quartiles = {(bounds[r.ColumnName][0], r.p): r.Value for r in found}
+    rows = [
+        (name, s.n, s.mean, None if name in no_deviation else s.deviation, s.least,
+         *(quartiles.get((i, p)) for p in QUARTILES), s.most)
+        for i, (name, s) in enumerate(zip(names, summary, strict=True))
+    ]
+    kinds = ", ".join(f"{c} double" for c in ("Mean", "StdDev", "Min", "Q1", "Median", "Q3", "Max"))
+    return spark.createDataFrame(rows, f"ColumnName string, Count long, {kinds}")
 
 
 def approx_quartiles(df: DataFrame, columns: Mapping[str, Column], accuracy: int = 10_000) -> DataFrame:

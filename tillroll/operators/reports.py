@@ -374,12 +374,6 @@ def valid_lines_with_continents(valid: DataFrame, continents: DataFrame) -> Data
     )
 
 
-def valid_revenue_by_continent(valid: DataFrame, continents: DataFrame) -> DataFrame:
-    """(Continent, ValidRevenue decimal), summed per country before the lookup join."""
-    joined = enrichment.attach_continents(country_totals(valid), continents, how="inner")
-    return joined.groupBy("Continent").agg(F.sum("TotalAmount").alias("ValidRevenue"))
-
-
 def customer_sales(valid: DataFrame) -> DataFrame:
     """Per customer: invoices, lines, revenue and first and last purchase time.
 

@@ -142,10 +142,3 @@ FROM distinct_lines d
 LEFT JOIN country_continents c ON c.Country = d.Country
 LEFT JOIN supplier_links s ON s.InvoiceNo = d.InvoiceNo
 """
-
-
-def write_enriched(enriched: DataFrame, path: str) -> None:
-    """Write the semi-cleaned export as JSON records (see ``sinks.write_json_records``)."""
-    sinks.write_json_records(enriched, path)
-
-

@@ -13,7 +13,6 @@ from tillroll.plans.sales import valid_lines
 from tillroll.plans.sql_parts import WITH_CLEANED, money
 
 TEXT_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Country", "YearMonth")
-NUMERIC_COLUMNS = ("Quantity", "UnitPrice", "CustomerID", "TotalAmount", "Hour", "InvoiceDate")
 
 
 def processed_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.sources import csv_files
@@ -31,7 +30,3 @@ def read_continents(spark: SparkSession, path: str, fmt: str | None = None) -> D
     if _is_csv(path, fmt):
         return csv_files.read_continent_csv(spark, path)
     return read_parquet_table(spark, path, schemas.COUNTRY_CONTINENTS, "continent lookup")
-
-
-def read_any(spark: SparkSession, path: str, schema: StructType, what: str) -> DataFrame:
-    return read_parquet_table(spark, path, schema, what)

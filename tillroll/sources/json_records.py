@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, Str
 from tillroll import schemas
 from tillroll.functions import from_epoch_millis
 
-# Whole numbers may be written as 17850.0, so they are read through a decimal.
+# Whole numbers may be written as 7001.0, so they are read through a decimal.
 _WHOLE_ON_WIRE = DecimalType(38, 6)
 
 WIRE_SCHEMA = StructType(
