@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import to_epoch_millis
-from tillroll.sources.work import fresh_work_folder, require_checkpoint_dir
+from tillroll.sources.work import require_checkpoint_dir, temporary_work_folder
 
 QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 10_000
@@ -173,9 +173,12 @@ def profile_numeric(df: DataFrame, columns: Mapping[str, Column], no_deviation:
     quartiles, and from a sketch, bounds within which each quartile must lie.
     Only values inside these bounds are then counted and ordered.
     """
-    spark = df.sparkSession
-    path = fresh_work_folder(spark, "profile")
-    names = list(columns)
+    with temporary_work_folder(df.sparkSession, "profile") as path:
+        return _profile_stored(df, columns, no_deviation, path)
+
+
+def _profile_stored(df: DataFrame, columns: Mapping[str, Column], no_deviation: Sequence[str], path: str) -> DataFrame:
+    spark, names = df.sparkSession, list(columns)
     df.select(*(columns[name].cast("double").alias(f"c{i}") for i, name in enumerate(names))).write.parquet(path)
     values = spark.read.schema(", ".join(f"c{i} double" for i in range(len(names)))).parquet(path)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import cleaning, gross, reports
 from tillroll.sources import inputs, sinks, tables
-from tillroll.sources.work import fresh_work_folder
+from tillroll.sources.work import fresh_work_folder, temporary_work_folder
 
 
 class BatchJobError(RuntimeError):
@@ -72,11 +72,13 @@ def store_exports(
     links: DataFrame,
     continents: DataFrame,
     out_folder: str,
-    work_folder: str | None = None,
+    work_folder: str,
 ) -> Exports:
-    """De-duplicate the lines once, and write the processed table and the semi-cleaned export from them."""
-    work = work_folder or fresh_work_folder(spark, "batch")
-    distinct_path = f"{work.rstrip('/')}/distinct_lines"
+    """De-duplicate the lines once, and write the processed table and the semi-cleaned export from them.
+
+    The distinct lines stay in ``work_folder``, which ``cancelled`` reads.
+    """
+    distinct_path = f"{work_folder.rstrip('/')}/distinct_lines"
     out = out_folder.rstrip("/")
     processed_path, enriched_path = f"{out}/processed", f"{out}/enriched"
     step(
@@ -121,6 +123,11 @@ def run_batch(
     and continent inputs are CSV or Parquet, by ``*_format`` or by extension.
     Any failure stops the run with ``BatchJobError``.
     """
+    if work_folder is None:
+        with temporary_work_folder(spark, "batch") as work:
+            return run_batch(
+                spark, lines_path, suppliers_path, continents_path, out_folder, work, country, ranking_country, ranking_year,
+                suppliers_format, continents_format)
     lines = step("read invoice lines", lambda: inputs.read_lines(spark, lines_path))
     links = step("read supplier links", lambda: inputs.read_suppliers(spark, suppliers_path, suppliers_format))
     continents = step(

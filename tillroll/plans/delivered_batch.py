@@ -13,7 +13,7 @@ from tillroll.functions import invoice_key, line_amount, money_total, to_money,
 from tillroll.operators import enrichment
 from tillroll.plans.batch import step, store_exports
 from tillroll.sources import csv_files, tables, workbooks
-from tillroll.sources.work import fresh_work_folder
+from tillroll.sources.work import fresh_work_folder, temporary_work_folder
 
 _TOTALS = ("Key", "TotalAmount", "Lines")
 
@@ -73,18 +73,17 @@ def run_delivered_batch(spark: SparkSession, files: DataFrame, continents: DataF
     # A file is decoded by one task; dealing them out by name lets them decode side by side.
     named = files.select(F.col("FileName").alias("path"), F.col("Content").alias("content")).repartition("path")
     lines = workbooks.decoded_workbooks(named.where("path like '%.xlsx'"), or_fail=True).drop("_file", "_error")
-    work = fresh_work_folder(spark, "delivered")
-
-    def store_links() -> DataFrame:
-        csv_files.decoded_supplier_files(named.where("path like '%.csv'")).write.parquet(f"{work}/links")
-        return spark.read.parquet(f"{work}/links")
-
-    links = step("read supplier files", store_links)
-    exports = store_exports(spark, lines, links, continents, out_folder, work)
     root = f"{out_folder.rstrip('/')}/reports"
-    for name, report in reports(exports.processed, exports.cancelled, links, continents).items():
-        row = report.select(F.col("Key").cast("string").alias("Key"), to_money("TotalAmount").alias("TotalAmount"), "Lines")
-        step(f"report {name}", lambda row=row, name=name: row.write.mode("overwrite").parquet(f"{root}/Report={name}"))
+    with temporary_work_folder(spark, "delivered") as work:
+        def store_links() -> DataFrame:
+            csv_files.decoded_supplier_files(named.where("path like '%.csv'")).write.parquet(f"{work}/links")
+            return spark.read.parquet(f"{work}/links")
+
+        links = step("read supplier files", store_links)
+        exports = store_exports(spark, lines, links, continents, out_folder, work)
+        for name, report in reports(exports.processed, exports.cancelled, links, continents).items():
+            row = report.select(F.col("Key").cast("string").alias("Key"), to_money("TotalAmount").alias("TotalAmount"), "Lines")
+            step(f"report {name}", lambda row=row, name=name: row.write.mode("overwrite").parquet(f"{root}/Report={name}"))
     stored = spark.read.schema("Key string, TotalAmount double, Lines bigint, Report string").parquet(root)
     return stored.select("Report", *_TOTALS)
 

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -44,11 +45,5 @@ def get_session(app_name: str = "tillroll") -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in RECOMMENDED.items():
-        if spark.conf.get(key, None) in (None, ""):
-            try:
-                spark.conf.set(key, value)
-            except Exception:
-                pass
-    return spark
+    given = dict(SparkConf().getAll())
+    return builder_with_defaults(SparkSession.builder.appName(app_name), given).getOrCreate()

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +51,14 @@ def fresh_work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint folder for one run of a job."""
     base = require_checkpoint_dir(spark).rstrip("/")
     return f"{base}/tillroll-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new working folder that is deleted at the end, for tables that no result reads later."""
+    folder = fresh_work_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
