@@ -21,7 +21,7 @@ from tillroll.functions import (
     sales_label,
     to_epoch_millis,
 )
-from tillroll.operators import cleaning, gross, profiling, reports
+from tillroll.operators import cancellations, cleaning, gross, profiling, reports
 
 T = ts("2011-03-01 09:00")
 
@@ -221,3 +221,33 @@ def test_parse_invoice_dates(spark):
     assert got == [dt.datetime(2010, 12, 1, 8, 26)] * 2
     other = spark.createDataFrame([("01/12/2010 08:26",)], "s string")
     assert other.select(parse_invoice_dates("s", "dd/MM/yyyy HH:mm")).first()[0] == dt.datetime(2010, 12, 1, 8, 26)
+
+
+def test_cancellations_take_units_from_the_latest_sale_that_has_them(spark):
+    def day(d):
+        return ts(f"2011-03-{d:02} 09:00")
+
+    rows = [
+        line(inv="1", qty=5, when=day(1)), line(inv="2", qty=3, when=day(2), price=2.0), line(inv=None, qty=3, when=day(2)),
+        line(inv="9", qty=50, when=day(9)), line(inv="3", qty=9, when=day(1), cust=2),
+        # Equal days: the missing number comes first.  Then invoice 2 has too little left for 3, and 1 has 5.
+        line(inv="C4", qty=-2, when=day(3)), line(inv="C5", qty=-2, when=day(4)), line(inv="C6", qty=-3, when=day(5)),
+        line(inv="C6", qty=-3, when=day(5)), line(inv="C7", qty=-3, when=day(6)), line(inv="C8", qty=-1, cust=3),
+        line(inv="C8", qty=1), line(inv="C8", qty=-1, cust=None),
+    ]
+    got = {r.InvoiceNo: (r.SaleInvoiceNo, r.SaleDate, r.SalePrice) for r in cancellations.match_cancellations(lines_df(spark, rows)).collect()}
+    assert got == {
+        "C4": (None, day(2), 1.0), "C5": ("2", day(2), 2.0), "C6": ("1", day(1), 1.0), "C7": (None, None, None), "C8": (None, None, None)}
+    assert cancellations.match_cancellations(lines_df(spark, [])).collect() == []
+
+
+def test_no_sale_is_reversed_beyond_its_quantity(spark, small_folder):
+    lines = spark.read.parquet(f"{small_folder}/invoice_lines.parquet")
+    matched = cancellations.match_cancellations(lines)
+    keys = ["SaleInvoiceNo", "StockCode", "CustomerID", "SaleDate", "SalePrice"]
+    taken = matched.where("SaleDate is not null").groupBy(*keys).agg(F.sum("Quantity").alias("taken"))
+    sold = cleaning.distinct_lines(lines).where("Quantity > 0").groupBy(
+        F.col("InvoiceNo").alias("SaleInvoiceNo"), "StockCode", "CustomerID", F.col("InvoiceDate").alias("SaleDate"),
+        F.col("UnitPrice").alias("SalePrice")).agg(F.sum("Quantity").alias("sold"))
+    assert taken.count() > 50
+    assert taken.join(sold, keys, "left").where("sold is null or -taken > sold").count() == 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators import cleaning, gross
+from tillroll.operators import cancellations, cleaning, gross
 from tillroll.plans.sql_parts import WITH_CLEANED
 from tillroll.sources import json_records, sinks, tables
 from tillroll.sources.work import fresh_work_folder
@@ -142,3 +142,8 @@ FROM distinct_lines d
 LEFT JOIN country_continents c ON c.Country = d.Country
 LEFT JOIN supplier_links s ON s.InvoiceNo = d.InvoiceNo
 """
+
+
+def match_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cancelled line with the sale it reverses, to net sales and to find cancellations without one."""
+    return cancellations.match_cancellations(tables.invoice_lines(spark, folder))
