@@ -2,7 +2,8 @@
 
 Keys stay text exactly as written: no trimming, no number inference.  The
 header is checked against the declared columns, so a file whose header lacks
-one fails the load.
+one fails the load.  Fields may hold quoted line breaks, which is why one task
+reads a whole file.
 """
 
 from __future__ import annotations
