@@ -124,14 +124,17 @@ def _links(texts: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
         "band", "value", "bag", "size", "common", F.coalesce("root", "bag").alias("root"), F.col("centre.bag").alias("centre"))
     # The group that most texts of a band are in is its centre's; the others are checked with all outside their own.
     main = roots.select(F.col("node").alias("centre"), F.col("root").alias("main"))
-    left = stored(left.join(main, "centre", "left").withColumn("main", F.coalesce("main", "centre")), "groups-of-bands")
+    left = left.join(main, "centre", "left").withColumn("main", F.coalesce("main", "centre"))
+    left = stored(left.join(texts.select("bag", "bands"), "bag"), "groups-of-bands")
     one, other = left.where("root != main").alias("one"), left.alias("other")
     apart = one.join(other, ["band", "value"]).where(
         (F.col("one.root") != F.col("other.root"))
         & ((F.col("other.root") == F.col("other.main")) | (F.col("one.bag") < F.col("other.bag")))
         & (F.col("one.bag") != F.col("one.centre")) & (F.col("other.bag") != F.col("one.centre"))
+        # Two texts are checked in the first band they share, not in each.
+        & F.expr("array_position(zip_with(one.bands, other.bands, (x, y) -> x = y), true) = one.band + 1")
         & _may_reach(threshold, "one.size", "one.common", "other.size", "other.common")
-    ).select(_pair("one.bag", "other.bag")).select("pair.*").distinct()
+    ).select(_pair("one.bag", "other.bag")).select("pair.*")
     return stored(near_centre.unionByName(_checked(apart, found, threshold)).distinct(), "similar")
 
 
