@@ -24,9 +24,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.llm.sketch import CELL_BITS, may_repeat, repeated_cells
 from tillroll.llm.tables import free_name
-from tillroll.llm.words import combined, plain_words
+from tillroll.llm.words import combined, mixed, plain_words
 
 WINDOW_WORDS = 13
+BUCKETS_PER_PARTITION = 8
 _MULTIPLIERS = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _LAST = np.iinfo(np.int64).max
 
@@ -42,8 +43,11 @@ def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.r_[first, len(doc)])
 
 
-def _candidates(batch: pd.DataFrame, bits: list[np.ndarray], window_words: int, cell_bits: int) -> pd.DataFrame:
-    """Windows of a batch that may repeat elsewhere (n = 0), and runs of n windows found to repeat within it."""
+def _candidates(batch: pd.DataFrame, bits: list[np.ndarray], window_words: int, cell_bits: int, buckets: int) -> pd.DataFrame:
+    """Windows of a batch that may repeat elsewhere (n = 0), and runs of n windows found to repeat within it.
+
+    A row holds all of one bucket as arrays, which take half the space of single rows.
+    """
     one, two, doc, start = [], [], [], []
     for i, text in enumerate(batch["text"]):
         hashes = _word_hashes(text)
@@ -65,12 +69,16 @@ def _candidates(batch: pd.DataFrame, bits: list[np.ndarray], window_words: int,
     again, at = again[order], at[order]
     first, length = _runs(again, at) if len(again) else (np.empty(0, np.int64),) * 2
     place = np.r_[doc[~known], again[first]]
-    return pd.DataFrame({
+    columns = {
         # Runs already known have no window to group by; their places spread them.
-        "one": np.r_[one[~known].view(np.int64), at[first] + (again[first] << 32)],
-        "two": np.r_[two[~known].view(np.int64), keys[again[first]].astype(np.int64)],
-        "doc_id": ids[place], "text_key": keys[place], "start": np.r_[start[~known], at[first]],
-        "n": np.r_[np.zeros((~known).sum(), np.int64), length]})
+        "one": np.r_[one[~known], mixed((at[first] + (again[first] << 32)).view(np.uint64))].view(np.int64),
+        "two": np.r_[two[~known], np.zeros(len(first), np.uint64)].astype(np.uint32).view(np.int32),
+        "doc_id": ids[place], "text_key": keys[place], "start": np.r_[start[~known], at[first]].astype(np.int32),
+        "n": np.r_[np.zeros((~known).sum(), np.int32), length.astype(np.int32)]}
+    bucket = columns["one"] % buckets
+    order = np.lexsort((columns["start"], place, bucket))
+    found, edges = np.unique(bucket[order], return_index=True)
+    return pd.DataFrame({"bucket": found} | {k: np.split(v[order], edges[1:]) if len(found) else [] for k, v in columns.items()})
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", output: str = "kept",
@@ -93,18 +101,23 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(texts.select("text"), windows_of, cell_bits))
 
+    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield _candidates(batch, shared.value, window_words, cell_bits)
+            yield _candidates(batch, shared.value, window_words, cell_bits, buckets)
 
-    windows = texts.mapInPandas(find, "one long, two long, doc_id long, text_key int, start int, n int")
-    earliest = F.min("doc_id").over(Window.partitionBy("one", "two"))
+    columns = {"one": "long", "two": "int", "doc_id": "long", "text_key": "int", "start": "int", "n": "int"}
+    packed = texts.mapInPandas(find, ", ".join(["bucket int", *(f"{k} array<{v}>" for k, v in columns.items())]))
+    windows = packed.repartition("bucket").select("bucket", F.inline(F.arrays_zip(*columns)))
+    # Dealt out by bucket already, so grouping moves nothing again.
+    earliest = F.min("doc_id").over(Window.partitionBy("bucket", "one", "two"))
     repeats = windows.withColumn("earliest", earliest).where("n > 0 or doc_id > earliest")
     runs = repeats.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", F.greatest("n", F.lit(1)).alias("n"))).alias("r"))
     runs = runs.select(
         F.col("doc_id").alias(id_name), F.col("text_key").alias(key_name),
         F.col("r.start").alias(runs_name), F.col("r.n").alias(runs_name + "_n"))
-    joined, columns = keyed.join(runs, [id_name, key_name], "left"), docs.columns
+    joined, own = keyed.join(runs, [id_name, key_name], "left"), docs.columns
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,7 +127,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                 stay = words if starts is None else _uncovered(words, starts, lengths, window_words)
                 results.append({
                     "n_words": len(words), "n_removed": len(words) - len(stay), "text": b" ".join(stay).decode("utf-8")})
-            yield batch[columns].assign(**{output: results})
+            yield batch[own].assign(**{output: results})
 
     kept = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("text", StringType())])
     return joined.mapInPandas(cut, StructType([*docs.schema.fields, StructField(output, kept)]))
