@@ -9,11 +9,11 @@ single hashes for repeated ones, and never the other way round.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # Count-min rows, cells in each, and cells in a slice, as powers of two.
@@ -26,14 +26,19 @@ def _cells(hashes: np.ndarray, row: int, cell_bits: int) -> np.ndarray:
     return (hashes >> np.uint64((64 - cell_bits) if row else 0)).astype(np.uint32) & np.uint32((1 << cell_bits) - 1)
 
 
-def _packed(cells: np.ndarray, size: int) -> bytes:
-    marks = np.zeros(size, bool)
-    marks[cells] = True
-    return pa.compress(np.packbits(marks).tobytes(), codec="zstd", asbytes=True)
+def _as_gaps(cells: np.ndarray) -> bytes:
+    """Sorted distinct cells as the gaps between them, a byte each; 255 stands for "and on"."""
+    gaps = np.diff(cells.astype(np.int64), prepend=0)
+    coded = np.full((gaps // 255 + 1).sum(), 255, np.uint8)
+    coded[np.cumsum(gaps // 255 + 1) - 1] = gaps % 255
+    return zlib.compress(coded.tobytes(), 1)
 
 
-def _unpacked(data: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, decompressed_size=size // 8, codec="zstd", asbytes=True), np.uint8)
+def _as_bits(gaps: bytes, size: int) -> np.ndarray:
+    coded = np.frombuffer(zlib.decompress(gaps), np.uint8)
+    marks = np.zeros(size, bool)
+    marks[np.cumsum(coded, dtype=np.int64)[coded < 255]] = True
+    return np.packbits(marks)
 
 
 def repeated_cells(texts: DataFrame, hashes_of: Callable[[str | None], np.ndarray], cell_bits: int = CELL_BITS) -> list[np.ndarray]:
@@ -52,7 +57,8 @@ def repeated_cells(texts: DataFrame, hashes_of: Callable[[str | None], np.ndarra
             for k in range(slices):
                 inside = cells[edges[k] : edges[k + 1]] & np.uint32(size - 1)
                 if len(inside):
-                    parts.append((row * slices + k, _packed(inside, size), _packed(inside[1:][inside[1:] == inside[:-1]], size)))
+                    again = inside[1:][inside[1:] == inside[:-1]]
+                    parts.append((row * slices + k, _as_gaps(np.unique(inside)), _as_gaps(np.unique(again))))
         return pd.DataFrame(parts, columns=["part", "once", "often"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,19 +78,19 @@ def repeated_cells(texts: DataFrame, hashes_of: Callable[[str | None], np.ndarra
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for part, once, often in batch.itertuples(index=False):
-                once, often = _unpacked(once, size), _unpacked(often, size)
+                once, often = _as_bits(once, size), _as_bits(often, size)
                 if part in merged:
                     seen, seen_often = merged[part]
                     once, often = seen | once, seen_often | often | (seen & once)
                 merged[part] = once, often
         for part, (_, often) in merged.items():
-            yield pd.DataFrame({"part": [part], "often": [pa.compress(often.tobytes(), codec="zstd", asbytes=True)]})
+            yield pd.DataFrame({"part": [part], "often": [zlib.compress(often.tobytes(), 1)]})
 
     merged = texts.mapInPandas(count, "part int, once binary, often binary").repartition("part").mapInPandas(
         merge, "part int, often binary")
     bits = np.zeros((ROWS * slices, size // 8), np.uint8)
     for part, often in merged.toLocalIterator():
-        bits[part] = _unpacked(bytes(often), size)
+        bits[part] = np.frombuffer(zlib.decompress(often), np.uint8)
     return list(bits.reshape(ROWS, -1))
 
 
