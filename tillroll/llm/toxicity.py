@@ -70,23 +70,23 @@ def fit_weights(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
                 decay: float = 1e-3) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model by non-negative positive-unlabelled learning.
 
-    Both inputs hold a row of 0 and 1 per text.  ``prior`` is the share of toxic
-    texts among the unlabelled.
+    Both inputs hold a row of 0 and 1 per text, as floats.  ``prior`` is the share
+    of toxic texts among the unlabelled.
     """
     def sigmoid(z):
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
-    def add_bias(x):
-        return np.hstack([x, np.ones((len(x), 1), x.dtype)])
+    def slopes(errors, x):
+        """Mean slope per feature and, last, of the bias."""
+        return np.append(errors @ x, errors.sum()) / len(x)
 
-    p, u = add_bias(toxic.astype(np.float32)), add_bias(unlabelled.astype(np.float32))
-    w = np.zeros(p.shape[1], np.float32)
+    w = np.zeros(toxic.shape[1] + 1, np.float32)
     mean, spread = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        zp, zu = p @ w, u @ w
+        zp, zu = toxic @ w[:-1] + w[-1], unlabelled @ w[:-1] + w[-1]
         on_clean = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        clean_slope = sigmoid(zu) @ u / len(u) - prior * (sigmoid(zp) @ p) / len(p)
-        toxic_slope = prior * ((sigmoid(zp) - 1) @ p) / len(p)
+        clean_slope = slopes(sigmoid(zu), unlabelled) - prior * slopes(sigmoid(zp), toxic)
+        toxic_slope = prior * slopes(sigmoid(zp) - 1, toxic)
         slope = toxic_slope + clean_slope if on_clean >= 0 else -clean_slope
         slope[:-1] += decay * w[:-1]
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
@@ -118,11 +118,15 @@ def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, most_toxic: int =
     if not features:
         return ToxicityModel({}, bias)
     rows = _present(sample, features).toPandas()
-    matrix = np.zeros((len(rows), len(features)), np.float32)
-    for i, found in enumerate(rows["features"]):
-        matrix[i, found] = 1
-    is_toxic = rows["toxic"].to_numpy() == 1
-    weights, bias = fit_weights(matrix[is_toxic], matrix[~is_toxic], prior)
+
+    def matrix(toxic: int) -> np.ndarray:
+        present = rows.loc[rows["toxic"] == toxic, "features"]
+        filled = np.zeros((len(present), len(features)), np.float32)
+        for i, found in enumerate(present):
+            filled[i, found] = 1
+        return filled
+
+    weights, bias = fit_weights(matrix(1), matrix(0), prior)
     by_part: dict[bytes, list[tuple[int, float]]] = {}
     for (part, level), weight in zip(features, weights, strict=True):
         by_part.setdefault(part, []).append((level, float(weight)))
