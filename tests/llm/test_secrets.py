@@ -29,6 +29,24 @@ def test_weak_parts_are_reported_only_together():
     assert parts(f"{user} password={key} {host}") == []
 
 
+def test_parts_written_as_assignments():
+    key_id, key, host = "AKIAABCDEFGH1234", "Zk39dLq0/wXv71TtYb+Rm2", "https://s3.example.com"
+    lines = f"AWS_ACCESS_KEY_ID={key_id}\nAWS_SECRET_ACCESS_KEY={key}\nAWS_ENDPOINT_URL={host}\n"
+    assert parts(lines) == [("identifier", f"KEY_ID={key_id}"), ("weak_secret", key), ("endpoint", host)]
+    assert parts(f"DB_USER=build\nDB_PW={key}\nDB_HOST=db.internal") == [
+        ("identifier", "USER=build"), ("weak_secret", key), ("endpoint", "HOST=db.internal")]
+    assert parts(f"PGUSER=build\npw={key}\nPGHOST=db.internal")[1] == ("weak_secret", key)
+    # An access identifier needs no name.
+    assert parts(f"{key_id}\nkey={key}\n{host}") == [("identifier", key_id), ("weak_secret", key), ("endpoint", host)]
+
+
+def test_a_url_is_the_endpoint_of_its_parameters():
+    key = "Zk39dLq0PwXv71TtYb"
+    url = f"https://api.example.com/v1?user=build&key={key}"
+    assert sorted(parts(url)) == [("endpoint", url), ("identifier", "user=build"), ("weak_secret", key)]
+    assert parts(f"user=build https://example.com/{key}") == []
+
+
 def test_rows_without_text_have_no_findings(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "passwd=abcdefgh")], "secrets long, text string")
     found = find_secrets(docs, output="found").collect()

@@ -6,6 +6,8 @@ report: an account or key name, a random-looking string and an endpoint.  Parts
 in the same scope (a stretch of text without an empty line) are joined by
 interval: a weak secret is reported, with the parts nearest to it, only if
 both an identifier and an endpoint stand within ``reach`` code points of it.
+An access identifier is such an identifier too, and a URL is the endpoint of a
+weak secret among its own parameters.
 """
 
 from __future__ import annotations
@@ -29,10 +31,11 @@ BASE = [
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile(r"[0-9a-f]+"), 0, 32),
 ]
+# Names may end a longer one, as in DB_USER or PGHOST; a value may follow its "=" without a space.
 PARTS = {
-    "identifier": re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""", re.ASCII | re.IGNORECASE),
-    "weak_secret": re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])"),
-    "endpoint": re.compile(r"\b[a-z][a-z0-9+.-]{0,30}://[^\s\"'<>]+|\b(?:host|server|endpoint)[\"']?\x20*[:=]\x20*[\"']?[\w.:-]{4,}", re.ASCII | re.IGNORECASE),
+    "identifier": re.compile(r"""(?:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""", re.ASCII | re.IGNORECASE),
+    "weak_secret": re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])"),
+    "endpoint": re.compile(r"\b[a-z][a-z0-9+.-]{0,30}://[^\s\"'<>]+|(?:host|server|endpoint)[\"']?\x20*[:=]\x20*[\"']?[\w.:-]{4,}", re.ASCII | re.IGNORECASE),
 }
 KINDS = [kind for kind, *_ in BASE] + list(PARTS)
 _EMPTY_LINE = re.compile(r"\n[\x20\t\r]*\n")
@@ -76,6 +79,7 @@ def linked_spans(text: str, base: list[Span], reach: int = REACH) -> list[Span]:
     if not weak:
         return []
     others = {kind: [m.span() for m in PARTS[kind].finditer(text)] for kind in ("identifier", "endpoint")}
+    others["identifier"] = _outermost(others["identifier"] + [(s.start, s.end) for s in base if s.kind == "access"])
     if not all(others.values()):
         return []
     breaks = [m.start() for m in _EMPTY_LINE.finditer(text)]
@@ -84,13 +88,29 @@ def linked_spans(text: str, base: list[Span], reach: int = REACH) -> list[Span]:
         scope = bisect_left(breaks, a)
         low = max(a - reach, breaks[scope - 1] if scope else 0)
         high = min(b + reach, breaks[scope] if scope < len(breaks) else len(text))
-        partners = [_nearest(parts, a, b, low, high) for parts in others.values()]
+        around = _around(others["endpoint"], a, b) if text[a - 1 : a] == "=" else None
+        partners = [_nearest(others["identifier"], a, b, low, high), around or _nearest(others["endpoint"], a, b, low, high)]
         if all(partners):
             found.add(Span("weak_secret", a, b, True))
             found.update(Span(kind, *part, True) for kind, part in zip(others, partners, strict=True))
     return sorted(found, key=lambda s: s.start)
 
 
+def _outermost(parts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts that lie in no other one, by start and so by end as well."""
+    kept: list[tuple[int, int]] = []
+    for start, end in sorted(parts, key=lambda p: (p[0], -p[1])):
+        if not kept or end > kept[-1][1]:
+            kept.append((start, end))
+    return kept
+
+
+def _around(parts: list[tuple[int, int]], a: int, b: int) -> tuple[int, int] | None:
+    """The part that holds [a, b) and begins before it."""
+    i = bisect_left(parts, a, key=lambda p: p[0]) - 1
+    return parts[i] if i >= 0 and parts[i][1] >= b else None
+
+
 def _nearest(parts: list[tuple[int, int]], a: int, b: int, low: int, high: int) -> tuple[int, int] | None:
     """The part within [low, high) that ends or starts closest to [a, b) without overlapping it."""
     before = bisect_right(parts, a, key=lambda p: p[1]) - 1
