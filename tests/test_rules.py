@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -241,6 +242,25 @@ def test_cancellations_take_units_from_the_latest_sale_that_has_them(spark):
     assert cancellations.match_cancellations(lines_df(spark, [])).collect() == []
 
 
+def test_cancellations_are_served_before_later_lines_are_read():
+    def batch(*quantities, hour):
+        return pd.DataFrame({
+            "InvoiceNo": [str(q) for q in quantities], "StockCode": "A", "CustomerID": 1, "Quantity": quantities,
+            "InvoiceDate": pd.Timestamp(f"2011-03-01 {hour:02}:00"), "UnitPrice": 1.0})
+
+    read = []
+
+    def batches():
+        for hour, quantities in enumerate([(5, 4), (-3, -3), (9, -9, -1, -2)]):
+            read.append(hour)
+            yield batch(*quantities, hour=hour)
+
+    got = []
+    for matched in cancellations._match(batches()):
+        got.append((len(read), [None if pd.isna(n) else n for n in matched["SaleInvoiceNo"]]))
+    assert got == [(1, []), (2, ["4", "5"]), (3, ["9", "4", "5"])]
+
+
 def test_no_sale_is_reversed_beyond_its_quantity(spark, small_folder):
     lines = spark.read.parquet(f"{small_folder}/invoice_lines.parquet")
     matched = cancellations.match_cancellations(lines)

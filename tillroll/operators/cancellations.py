@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from heapq import heappop, heappush
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ MATCHED = (
     "InvoiceNo string, StockCode string, CustomerID bigint, Quantity bigint, InvoiceDate timestamp_ntz, "
     "SaleInvoiceNo string, SaleDate timestamp_ntz, SalePrice double"
 )
+_NO_DATE = np.iinfo("int64").min
 _COLUMNS = ["InvoiceNo", "StockCode", "CustomerID", "Quantity", "InvoiceDate", "UnitPrice"]
 
 
@@ -25,7 +30,8 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     number, quantity and price.  Each takes its units from the latest sale before
     it that has that many left, so no sale is reversed beyond its quantity.  That
     order makes it a sequential job for each customer's purchases of one product;
-    only products that the customer cancelled at all are gathered.
+    only products that the customer cancelled at all are gathered.  They pass by
+    in order of time, and only sales with units left are held.
     """
     kept = complete_lines(distinct_lines(lines)).select(*_COLUMNS)
     cancelled = kept.where(starts_cancelled() & (F.col("Quantity") < 0))
@@ -33,33 +39,47 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     reversed_at_all = cancelled.select("CustomerID", "StockCode").distinct()
     events = cancelled.unionByName(sales.join(reversed_at_all, ["CustomerID", "StockCode"], "left_semi"))
     ship_package(lines.sparkSession, tillroll)
-    return events.groupBy("CustomerID", "StockCode").applyInPandas(_match, MATCHED)
+    in_turn = events.repartition("CustomerID", "StockCode").sortWithinPartitions(
+        "CustomerID", "StockCode", "InvoiceDate", F.col("Quantity") < 0, "InvoiceNo", "Quantity", "UnitPrice")
+    return in_turn.mapInPandas(_match, MATCHED)
 
 
 def _nulls_first(value) -> tuple:
     return (0,) if pd.isna(value) else (1, value)
 
 
-def _match(events: pd.DataFrame) -> pd.DataFrame:
-    def order(row) -> tuple:
-        return _nulls_first(row.InvoiceNo), _nulls_first(row.UnitPrice)
+def _match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Serve the cancelled lines as they come; a group may go on in the next batch."""
+    group, left = None, {}
+    for batch in batches:
+        dates = batch["InvoiceDate"].to_numpy("datetime64[us]").astype("int64")
+        served, found = [], []
+        for i, (row, date) in enumerate(zip(batch.itertuples(index=False), dates.tolist(), strict=True)):
+            key = row.CustomerID, _nulls_first(row.StockCode)
+            if key != group:
+                group, left = key, {}
+            if row.Quantity < 0:
+                served.append(i)
+                found.append(_take(left, -row.Quantity))
+            elif date != _NO_DATE:
+                # The smallest is the latest sale, and of equal times the first invoice and price.
+                heappush(left.setdefault(row.Quantity, []), (-date, _nulls_first(row.InvoiceNo), _nulls_first(row.UnitPrice)))
+        sales = [sale or (-_NO_DATE, (0,), (0,)) for sale in found]
+        yield batch.iloc[served][["InvoiceNo", "StockCode", "CustomerID", "Quantity", "InvoiceDate"]].reset_index(drop=True).assign(
+            SaleInvoiceNo=pd.Series([invoice[-1] if invoice[0] else None for _, invoice, _ in sales], dtype=object),
+            SaleDate=np.array([-date for date, _, _ in sales], dtype="int64").view("datetime64[us]"),
+            SalePrice=pd.Series([price[-1] if price[0] else None for _, _, price in sales], dtype="float64"))
+
 
-    rows = list(events.itertuples(index=False))
-    # The latest sale first; each with the units left.
-    sales = [[row, row.Quantity] for row in rows if row.Quantity > 0]
-    sales.sort(key=lambda sale: sale[0].InvoiceDate, reverse=True)
-    matched = []
-    for row in sorted((r for r in rows if r.Quantity < 0), key=lambda r: (r.InvoiceDate, order(r)[0], r.Quantity, order(r)[1])):
-        best = None
-        for sale in sales:
-            if best and sale[0].InvoiceDate < best[0].InvoiceDate:
-                break
-            if sale[0].InvoiceDate <= row.InvoiceDate and sale[1] >= -row.Quantity:
-                if best is None or (order(sale[0]), sale[1]) < (order(best[0]), best[1]):
-                    best = sale
-        if best:
-            best[1] += row.Quantity
-        found = (best[0].InvoiceNo, best[0].InvoiceDate, best[0].UnitPrice) if best else (None, None, None)
-        matched.append((row.InvoiceNo, row.StockCode, row.CustomerID, row.Quantity, row.InvoiceDate, *found))
-    names = ["InvoiceNo", "StockCode", "CustomerID", "Quantity", "InvoiceDate", "SaleInvoiceNo", "SaleDate", "SalePrice"]
-    return pd.DataFrame(matched, columns=names).astype({"SaleDate": "datetime64[us]", "SalePrice": "float64"})
+def _take(left: dict[int, list[tuple]], units: int) -> tuple | None:
+    """Take units from the latest sale that has that many; ``left`` holds a heap of sales per number of units left."""
+    best = min(((sales[0], has) for has, sales in left.items() if has >= units), default=None)
+    if best is None:
+        return None
+    sale, has = best
+    heappop(left[has])
+    if not left[has]:
+        del left[has]
+    if has > units:
+        heappush(left.setdefault(has - units, []), sale)
+    return sale
