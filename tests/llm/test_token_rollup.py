@@ -1,7 +1,11 @@
 """Token totals over inserts, deletes and revised counts."""
 
+import os
+from collections import Counter
+
 import pytest
 
+from tillroll.llm import bpe, queries
 from tillroll.llm import token_rollup as rollup
 from tillroll.sources.work import fresh_work_folder
 
@@ -32,6 +36,28 @@ def test_batches_add_up_and_commit_once(spark):
     assert as_dict(rollup.totals(spark, store)) == want
 
 
+def test_a_table_taken_through_changes_ends_with_its_own_counts(spark, tmp_path, monkeypatch):
+    docs = [(i if i % 9 else None, "ab"[i % 2], "en" if i % 3 else None, "some words, " * (i % 7)) for i in range(60)]
+    spark.createDataFrame(docs, "doc_id long, source string, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    commit, signs, stored = rollup.commit, [], []
+
+    def watched(changes, *args):
+        signs.append({r.sign > 0 for r in changes.select("sign").distinct().collect()})
+        stored.append(commit(changes, *args))
+        return stored[-1]
+
+    monkeypatch.setattr(rollup, "commit", watched)
+    got = as_dict(queries.token_totals(spark, str(tmp_path)))
+    encoding = bpe.Tokenizer.from_file(spark, os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)).encoding()
+    documents, tokens = Counter(), Counter()
+    for _, source, lang, text in docs:
+        documents[source, lang, queries.RANK_FILE] += 1
+        tokens[source, lang, queries.RANK_FILE] += len(encoding.encode_ordinary(text))
+    assert got == {key: (documents[key], tokens[key]) for key in documents}
+    assert stored == [True, True, True, False]
+    assert signs[:3] == [{True}, {True, False}, {True}]
+
+
 def test_a_batch_without_a_marker_does_not_count(spark):
     store = fresh_work_folder(spark, "rollup-test")
     partial = spark.createDataFrame([("a", "en", "v1", 1, 9)], rollup.DELTA_SCHEMA)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillroll.llm import (
     toxicity,
     url_filter,
 )
-from tillroll.llm.tables import corpus_table, prepare_tasks
+from tillroll.llm.tables import corpus_table, prepare_tasks, stored
 from tillroll.sources.work import fresh_work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -61,15 +62,27 @@ def token_digests(decoded: DataFrame) -> DataFrame:
 def token_totals(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents and tokens per source, language and tokenizer version.
 
-    The documents are the first batch of a new store: each one is an insert.
+    A new store follows the table through changes as a living collection has
+    them: a fourth of the documents arrives late, a fourth is first counted by an
+    estimate and revised, and a fourth is withdrawn and comes back.  One batch is
+    delivered twice.  In the end every document counts once, with its own tokens.
     """
-    docs = _documents(spark, folder).select("doc_id", "source", "lang", "text")
-    inserts = bpe.encode(docs, _tokenizer(spark, tokenizer_dir)).select(
-        "source", "lang", F.lit(RANK_FILE).alias("tokenizer"),
-        (F.octet_length("ids") / 4).cast("long").alias("tokens"), F.lit(1).alias("sign"),
-    )
+    docs = _documents(spark, folder).select(
+        "doc_id", "source", "lang", "text", (F.octet_length("text") / 4).cast("long").alias("estimate"))
+    counts = stored(bpe.encode(docs, _tokenizer(spark, tokenizer_dir)).select(
+        "doc_id", "source", "lang", "estimate", (F.octet_length("ids") / 4).cast("long").alias("tokens"),
+    ), "token-counts").withColumn("tokenizer", F.lit(RANK_FILE))
+    part = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4, F.lit(0))
+    states = [
+        counts.where(F.lit(False)),
+        counts.where(part != 3).withColumn("tokens", F.when(part == 1, F.col("estimate")).otherwise(F.col("tokens"))),
+        counts.where(part != 0),
+        counts,
+    ]
+    batches = [token_rollup.changes_between(before, after) for before, after in pairwise(states)]
     store = fresh_work_folder(spark, "token-totals")
-    token_rollup.commit(inserts, store, "first-load")
+    for number in (0, 1, 2, 1):
+        token_rollup.commit(batches[number], store, f"batch-{number}")
     return token_rollup.totals(spark, store)
 
 
