@@ -7,6 +7,7 @@ import numpy as np
 
 from tillroll.llm.bagminhash import signature
 from tillroll.llm.near_duplicates import near_duplicate_groups, similarity, without_near_duplicates
+from tillroll.llm.queries import near_duplicate_documents
 from tillroll.llm.words import mixed
 
 
@@ -65,6 +66,17 @@ def test_groups_are_those_of_all_pairs(spark):
     assert all(abs(similarity(a, b) - exact(a, b)) < 1e-9 for _, a in texts[:20] for _, b in texts[:20])
 
 
+def test_all_that_is_told_of_a_document_follows_from_its_group(spark, tmp_path):
+    words = made_up(random.Random(3), 90)
+    texts = [(i, " ".join([*words[:-1], f"end{i}"])) for i in range(6)] + [(6, "other words stand here")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = near_duplicate_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    want = groups_by_all_pairs(texts)
+    sizes = Counter(want.values())
+    assert [r.asDict() for r in got] == [
+        {"doc_id": i, "group_id": want[i], "group_size": sizes[want[i]], "kept": i == want[i]} for i, _ in texts]
+
+
 def test_repeated_and_missing_ids_and_clashing_columns(spark):
     text = " ".join(made_up(random.Random(1), 40))
     rows = [(None, text, "a"), (4, text, "b"), (4, text, "b"), (None, None, "c"), (7, "other words stand here", None)]

@@ -47,13 +47,11 @@ def similarity(one: str | None, other: str | None) -> float:
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", threshold: float = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id, locator, group_id, group_size, links and kept.
+    """One row per document: doc_id, locator, group_id, group_size and kept.
 
-    ``group_id`` is the smallest doc_id of the group (null if none has one), and
-    ``links`` counts the other texts, copies aside, that the document's text was
-    found similar to.  In each group the document with the smallest doc_id is
-    ``kept`` (of equal ids, the first in ``locator``'s order; rows without an id
-    come last).  Texts without words, nulls too, are alone in their groups.
+    ``group_id`` is the smallest doc_id of the group (null if none has one).  In
+    each group the document with the smallest doc_id is ``kept`` (of equal ids,
+    the first in ``locator``'s order; rows without an id come last).  Texts without words, nulls too, are alone in their groups.
     ``locator`` names the row in its file.
     """
     rows = located(from_files(docs))
@@ -62,14 +60,12 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
         F.min("locator").alias("locator"), F.any_value("bands").alias("bands")), "bags")
     links = _links(texts, rows.select("locator", F.col(text).alias("text")), threshold)
     roots = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("bag")).groupBy("bag").agg(F.count("*").alias("links"))
-    members = sketched.drop("bands").join(roots.withColumnRenamed("node", "bag"), "bag", "left").join(degree, "bag", "left").select(
-        "doc_id", "locator", F.coalesce("links", F.lit(0)).cast("long").alias("links"),
-        F.coalesce("root", "bag", "locator").alias("root"))
+    members = sketched.drop("bands").join(roots.withColumnRenamed("node", "bag"), "bag", "left").select(
+        "doc_id", "locator", F.coalesce("root", "bag", "locator").alias("root"))
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "locator")
     groups = members.groupBy("root").agg(F.min(first).alias("first"), F.count("*").alias("group_size"))
     return members.join(groups, "root").select(
-        "doc_id", "locator", F.col("first.doc_id").alias("group_id"), "group_size", "links",
+        "doc_id", "locator", F.col("first.doc_id").alias("group_id"), "group_size",
         (F.col("locator") == F.col("first.locator")).alias("kept"))
 
 

@@ -101,9 +101,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near duplicates, and how many different texts its own is linked to."""
+    """Each document's group of near duplicates, and whether it is the one that stays."""
     groups = near_duplicates.near_duplicate_groups(_documents(spark, folder))
-    return groups.select("doc_id", "group_id", "group_size", "links", "kept")
+    return groups.select("doc_id", "group_id", "group_size", "kept")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
