@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
     bpe,
+    clustering,
+    common_lines,
     decontaminate,
     exact_dedup,
     language_id,
@@ -19,12 +23,16 @@ from tillroll.llm import (
     token_rollup,
     toxicity,
     url_filter,
+    vector_codes,
+    vectors,
 )
 from tillroll.llm.tables import corpus_table, prepare_tasks, stored
 from tillroll.sources.work import fresh_work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.3
+VECTOR_DIMS = 64
+CLUSTERS = 40
 URL_RULES = [
     url_filter.Rule("allow", "com", "/"),
     url_filter.Rule("block", "example.com", "/en/"),
@@ -169,3 +177,48 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand in passages of earlier ones, and a digest of the rest."""
     kept = passages.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
     return kept.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def _vectors(spark: SparkSession, folder: str) -> DataFrame:
+    prepare_tasks(spark)
+    return corpus_table(spark, folder, "embeddings")
+
+
+def _numbers_sha256(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster and squared distance, with the inertia of its cluster and of all."""
+    embeddings = _vectors(spark, folder).select("vec_id", "embedding")
+    # A hash of the ids picks the vectors to start from.
+    by_hash = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    start = vectors.first_vectors(embeddings, CLUSTERS, by_hash, "embedding", VECTOR_DIMS, clustering.SCALE)
+    centroids = clustering.fit(embeddings, start)
+    assigned = stored(clustering.assign(embeddings, centroids).drop("embedding"), "clusters")
+    inertia = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    clusters = spark.createDataFrame(
+        [(k, inertia[k], sum(inertia.values()), _numbers_sha256(centroids[k])) for k in sorted(inertia)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    # One row per centroid.
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document are found in many others, and a digest of the rest."""
+    kept = common_lines.drop_common_lines(_documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "kept.n_lines", "kept.n_dropped", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code and error, and the error of all vectors with its label."""
+    embeddings = _vectors(spark, folder).select("vec_id", "embedding", "label")
+    coded, books = vector_codes.compress(embeddings, VECTOR_DIMS)
+    errors = coded.select(
+        "vec_id", "label", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        F.aggregate("distances", F.lit(0).cast("long"), lambda total, d: total + d).alias("error"))
+    # Stored, so that Spark knows the size of this side and can send few labels to all tasks.
+    by_label = stored(errors.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return errors.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(_numbers_sha256(books)).alias("codebooks_sha256"))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillroll
 from tillroll.sources.shipping import ship_package
-from tillroll.sources.work import fresh_work_folder
+from tillroll.sources.work import fresh_work_folder, temporary_work_folder
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Plans that pass on each row they read once at most.
+_ROW_BY_ROW = {"Project", "Filter", "SubqueryAlias"}
 
 
 def corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -19,10 +25,12 @@ def corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def prepare_tasks(spark: SparkSession) -> None:
     """Make this package importable in tasks, and hand them texts about 4 MB at a time.
 
-    Larger batches of long texts would fill the executors' memory.
+    Larger batches of long texts would fill the executors' memory.  A size that
+    the session already sets is kept.
     """
     ship_package(spark, tillroll)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -37,6 +45,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def successive_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stored`` whose tables last until the next one is written, the last one until the end."""
+    with ExitStack() as latest:
+        def keep(df: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                path = latest.enter_context(temporary_work_folder(spark, purpose))
+                df.write.parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        yield keep
+
+
 def free_name(taken: list[str], wanted: str) -> str:
     """``wanted``, with underscores added until it clashes with no column (names ignore case)."""
     lower = {name.lower() for name in taken}
@@ -46,12 +67,11 @@ def free_name(taken: list[str], wanted: str) -> str:
 
 
 def from_files(df: DataFrame) -> DataFrame:
-    """``df`` if its rows come straight from Parquet files, else a stored copy, so that ``located`` works on it."""
-    try:
-        _place(df)
-        return df
-    except AnalysisException:
-        return stored(df, "rows")
+    """``df`` if each of its rows is a row of a Parquet file, else a stored copy, so that ``located`` works on it."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in _ROW_BY_ROW:
+        plan = plan.children().head()
+    return df if plan.nodeName() == "LogicalRelation" else stored(df, "rows")
 
 
 def located(df: DataFrame, name: str = "locator") -> DataFrame:
