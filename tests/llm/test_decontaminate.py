@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tillroll.llm import decontaminate
 
 WORDS = ["alpha", "Beta", "été", "x1", "9", "漢", "ALPHA", "b"]
@@ -47,6 +49,20 @@ def test_equals_a_search_of_all_windows_in_one_block_and_in_several(spark):
     check(spark, docs, items, block_bytes=40)
 
 
+@pytest.mark.parametrize("window", [1, 2, 4, 5, 10])
+def test_windows_of_any_length(monkeypatch, window):
+    monkeypatch.setattr(decontaminate, "PAIRS_AT_ONCE", 7)
+    pick = random.Random(window)
+    items = [(i, made_up(pick, pick.choice([1, 3, 9, 10, 11, 25]))) for i in range(30)]
+    matcher = decontaminate.Matcher(tuple(items), window)
+    for i in range(150):
+        # Made up: pieces of items, so that windows of every length occur, cut short and at both ends.
+        parts = [decontaminate.WORD.findall(pick.choice(items)[1]) for _ in range(pick.choice([1, 2, 4]))]
+        text = " ".join(w for p in parts for a in [pick.randrange(len(p))] for w in p[a : a + pick.choice([1, 4, 9, 10, 12, 30])])
+        n, hits, ids = matcher.scan(text)
+        assert (n, hits, sorted(map(str, ids))) == brute_force([(i, text)], items, window)[i]
+
+
 def test_empty_tables(spark):
     check(spark, [], [(1, "a b c")])
     check(spark, [(1, "a b c")], [])
@@ -64,3 +80,11 @@ def test_clean_documents_keep_their_columns(spark):
     items = spark.createDataFrame([("q", "One two three")], "item_id string, text string")
     kept = decontaminate.without_contaminated(docs, items, window_words=3).collect()
     assert [tuple(r) for r in kept] == [(2, "one two", None)]
+
+
+def test_results_tell_where_in_the_original_text(spark):
+    text = "Well: ONE -- two, Three! And one two three."
+    docs = spark.createDataFrame([(1, text), (2, "one two")], "doc_id long, text string")
+    items = spark.createDataFrame([("q", "One two three")], "item_id string, text string")
+    found = {r.doc_id: [text[s.start : s.end] for s in r.found.spans] for r in decontaminate.find_items(docs, items, window_words=3).collect()}
+    assert found == {1: ["ONE -- two, Three", "one two three"], 2: []}

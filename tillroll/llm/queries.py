@@ -95,7 +95,7 @@ def token_totals(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of each document that stand in benchmark items, and which items those are."""
+    """Words of each document that stand in benchmark items, which items those are, and where in the text."""
     docs = _documents(spark, folder).select("doc_id", "text")
     found = decontaminate.find_items(docs, corpus_table(spark, folder, "benchmark"))
     return found.select(
@@ -105,6 +105,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         decontaminate.is_contaminated().alias("contaminated"),
+        F.array_join(F.transform("found.spans", lambda s: F.concat_ws(":", s["start"], s["end"])), ",").alias("spans"),
     )
 
 
