@@ -38,7 +38,8 @@ def made_up():
 @pytest.mark.parametrize("cell_bits", [24, 6])
 def test_equals_a_search_of_all_windows(spark, cell_bits):
     rows = made_up()
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("N", F.lit(1)).repartition(4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
+        {name: F.lit(1) for name in ("N", "runs", "runs_n", "Lengths", "order_id", "text_key")}).repartition(4)
     kept = passages.remove_repeats(docs, window_words=5, cell_bits=cell_bits)
     got = sorted(((r.doc_id, r.kept.n_words, r.kept.n_removed, r.kept.text) for r in kept.collect()), key=str)
     assert got == expected(rows, 5)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -127,14 +127,15 @@ def build(languages: list[str], grams: np.ndarray, language: np.ndarray, counts:
 def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, most_contexts: int = MOST_CONTEXTS) -> LanguageModel:
     """Fit a model on ``docs`` (doc_id, text, lang); rows without a language or an id are left out.
 
-    At most ``docs_per_language`` documents of each language are used, chosen by a
-    hash of their ids.  Tasks count; the driver gets distinct runs of four bytes.
+    Of a language with more than ``docs_per_language`` documents about that many are
+    used, chosen by a hash of their ids.  Tasks count; the driver gets distinct runs
+    of four bytes.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang").withColumn(
-        "place", F.row_number().over(order)).where(F.col("place") <= docs_per_language).select("doc_id").distinct()
-    # Bounded by the limit per language.
-    sample = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
+    known = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang", "text")
+    # One row per language, all of which the model holds anyway.
+    share = known.groupBy(F.col("lang").alias("of")).agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    sample = known.join(F.broadcast(share), F.col("lang") == F.col("of")).where((place < F.col("share")) & F.col("text").isNotNull())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -142,7 +143,7 @@ def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, most_cont
                 grams, counts = np.unique(np.concatenate([_grams(_bytes_of(x)) for x in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
-    counted = sample.mapInPandas(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    counted = sample.select("lang", "text").mapInPandas(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))

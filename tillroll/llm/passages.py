@@ -33,8 +33,8 @@ _LAST = np.iinfo(np.int64).max
 
 
 def _word_hashes(text: str | None) -> np.ndarray:
-    words = plain_words(text)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    """Two independent hashes per word, a row each."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, plain_words(text))), np.uint64).reshape(-1, 2).T
 
 
 def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +50,11 @@ def _candidates(batch: pd.DataFrame, bits: list[np.ndarray], window_words: int,
     """
     one, two, doc, start = [], [], [], []
     for i, text in enumerate(batch["text"]):
-        hashes = _word_hashes(text)
+        hashes, others = _word_hashes(text)
         windows = combined(hashes, window_words, _MULTIPLIERS[0])
         places = np.flatnonzero(may_repeat(windows, bits, cell_bits))
         one.append(windows[places])
-        two.append(combined(hashes, window_words, _MULTIPLIERS[1])[places])
+        two.append(combined(others, window_words, _MULTIPLIERS[1])[places])
         doc.append(np.full(len(places), i))
         start.append(places)
     one, two, doc, start = map(np.concatenate, (one, two, doc, start))
@@ -90,14 +90,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     input.  ``doc_id`` is a whole number; rows without one come after all others,
     and rows with equal ids don't affect each other.  Null texts have no words.
     """
-    id_name, key_name, runs_name = (free_name(docs.columns, x) for x in ("order_id", "text_key", "runs"))
+    id_name, key_name, runs_name, lengths_name = (free_name(docs.columns, x) for x in ("order_id", "text_key", "runs", "lengths"))
     docs = docs.drop(output)
     keyed = docs.withColumns({
         id_name: F.coalesce(F.col(doc_id).cast("long"), F.lit(int(_LAST))), key_name: F.hash(F.col(text))})
     texts = keyed.select(F.col(id_name).alias("doc_id"), F.col(key_name).alias("text_key"), F.col(text).alias("text"))
 
     def windows_of(value: str | None) -> np.ndarray:
-        return np.unique(combined(_word_hashes(value), window_words, _MULTIPLIERS[0]))
+        return np.unique(combined(_word_hashes(value)[0], window_words, _MULTIPLIERS[0]))
 
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(texts.select("text"), windows_of, cell_bits))
 
@@ -116,13 +116,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     runs = repeats.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", F.greatest("n", F.lit(1)).alias("n"))).alias("r"))
     runs = runs.select(
         F.col("doc_id").alias(id_name), F.col("text_key").alias(key_name),
-        F.col("r.start").alias(runs_name), F.col("r.n").alias(runs_name + "_n"))
+        F.col("r.start").alias(runs_name), F.col("r.n").alias(lengths_name))
     joined, own = keyed.join(runs, [id_name, key_name], "left"), docs.columns
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             results = []
-            for value, starts, lengths in zip(batch[text], batch[runs_name], batch[runs_name + "_n"], strict=True):
+            for value, starts, lengths in zip(batch[text], batch[runs_name], batch[lengths_name], strict=True):
                 words = plain_words(value)
                 stay = words if starts is None else _uncovered(words, starts, lengths, window_words)
                 results.append({

@@ -25,6 +25,7 @@ ORDER = 4
 SYMBOLS = 33
 # Share of accepted addresses that the threshold may block.
 MOST_WRONGLY_BLOCKED = 0.02
+LEAST_PER_TASK, MOST_PER_TASK = 2_000, 500_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -96,6 +97,15 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     return level.select("gram", F.ln(F.col("p_accepted") / F.col("p_rejected")).alias("ratio"))
 
 
+def _parts(addresses: DataFrame) -> int:
+    """In how many parts to split addresses into characters: one per core if that's worth it, more if they get large.
+
+    A file of addresses is small, but holds work for many tasks.
+    """
+    rows, cores = addresses.count(), addresses.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, rows // LEAST_PER_TASK), rows // MOST_PER_TASK)
+
+
 def judge(pages: DataFrame, rules: list[Rule], url: str = "url", most_wrongly_blocked: float = MOST_WRONGLY_BLOCKED) -> DataFrame:
     """Add host, path, rule, verdict and likelihood to every row.
 
@@ -111,6 +121,7 @@ def judge(pages: DataFrame, rules: list[Rule], url: str = "url", most_wrongly_bl
     parts = kept.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))}).withColumn(
         best, longest_rule(F.col("host"), F.col("path"), rules)).withColumn(address, F.concat("host", "path"))
     addresses = stored(parts.groupBy(F.col(address).alias("address")).agg(F.any_value(f"{best}.verdict").alias("verdict")), "addresses")
+    addresses = addresses.repartition(_parts(addresses))
     # A fifth of the addresses that rules decide is kept for the threshold.
     kept_back = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
     in_address = addresses.select("address", "verdict", kept_back.alias("kept_back"), F.explode(_grams(F.col("address"))).alias("gram"))
