@@ -179,6 +179,20 @@ def test_workbook_decoding_in_chunks_and_broken_files():
     assert len(broken) == 1 and broken[0]["_error"][0].startswith("BadZipFile")
 
 
+def test_unreadable_dates_fail_the_file_and_unreadable_numbers_are_listed(spark):
+    root = tempfile.mkdtemp(prefix="workbooks-")
+    source, target = os.path.join(root, "in"), os.path.join(root, "landed")
+    os.makedirs(source)
+    # Deliberately wrong cells, made up for the test.
+    _workbook(os.path.join(source, "a.xlsx"), [["1", "A", "X", "3 pcs", "2012-04-17 15:42", 1.0, " ", "Japan"], ["2", "B", "X", "4", " ", "5", 6, "Peru"]])
+    _workbook(os.path.join(source, "b.xlsx"), [["1", "A", "X", 1, 41016.0, 1.0, 5, "Japan"], ["2", "A", "X", 1, "17th of May", 1.0, 5, "Japan"]])
+    landed = sorted(tuple(r) for r in workbooks.land_workbooks(spark, source, target).collect())
+    assert landed == [("1", "A", "X", None, ts("2012-04-17 15:42"), 1.0, None, "Japan"), ("2", "B", "X", 4, None, 5.0, 6, "Peru")]
+    (failed,) = workbooks.failed_files(spark, target).collect()
+    assert failed.File.endswith("b.xlsx") and "17th of May" in failed.Reason
+    assert [tuple(r)[1:] for r in workbooks.rejected_values(spark, target).collect()] == [("1", "A", "Quantity: 3 pcs")]
+
+
 def test_batch_job_on_csv_lookups_and_bad_input(spark, tiny_folder):
     from tillroll.plans.batch import BatchJobError, headline_answers, run_batch
 

@@ -84,6 +84,12 @@ def test_batch_from_delivered_files_then_refreshed_tables(spark, tmp_path, deliv
         refresh_report_tables(spark, f"{out}/none", exports[1], points, f"{out}/tables")
 
 
+def test_an_unreadable_date_stops_the_run(spark, tmp_path, delivered):
+    _workbook(delivered / "c.xlsx", [["1", "A", "X", 1, "someday", 1.0, 5, "Chile"]])
+    with pytest.raises(BatchJobError, match="someday"):
+        command.main(["batch-files", str(delivered), str(tmp_path / "continents"), str(tmp_path / "out")])
+
+
 def test_an_unreadable_file_stops_the_run(spark, tmp_path, delivered):
     # Deliberately corrupted bytes, made up for the test.
     (delivered / "c.xlsx").write_bytes(b"no workbook")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money_total, month_start, not_cancelled
-from tillroll.sources.work import require_checkpoint_dir
+from tillroll.sources.work import require_checkpoint_dir, stored
 
 SCORES = 5
 MIN_SUPPORT = 0.01
@@ -35,11 +35,12 @@ def customer_scores(valid: DataFrame) -> DataFrame:
     A score is 1 + floor(5 w / n), where w of the n customers have a strictly
     smaller value, so equal values score alike.  Revenue is rounded to cents first.
     """
-    customers = valid.where("CustomerID is not null").groupBy("CustomerID").agg(
+    # Each score ranks the customers, so they are worked out once.
+    customers = stored(valid.where("CustomerID is not null").groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("LastPurchase"),
         F.count_distinct("InvoiceNo").alias("Invoices"),
         F.round(money_total("TotalAmount"), 2).cast("double").alias("Revenue"),
-    )
+    ), "customers")
     n, scored = customers.count(), customers
     scores = {"LastPurchase": "RecencyScore", "Invoices": "FrequencyScore", "Revenue": "MonetaryScore"}
     for value, score in scores.items():
@@ -55,9 +56,9 @@ def product_affinities(lines: DataFrame, min_support: float = MIN_SUPPORT) -> Da
     a pair are as frequent themselves, so all others go before pairs are made; at
     most (products per basket / support) different products are left.
     """
-    bought = lines.where(
+    bought = stored(lines.where(
         F.col("CustomerID").isNotNull() & (F.col("Quantity") > 0) & F.col("InvoiceNo").isNotNull() & not_cancelled()
-    ).select("InvoiceNo", "StockCode").distinct()
+    ).select("InvoiceNo", "StockCode").distinct(), "baskets")
     baskets = bought.agg(F.count_distinct("InvoiceNo")).first()[0]
 
     def often(count: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import invoice_key, line_amount, money_total, to_money, weighted_money_total
 from tillroll.operators import enrichment
+from tillroll.operators.reports import in_country_year
 from tillroll.plans.batch import step, store_exports
 from tillroll.sources import csv_files, tables, workbooks
 from tillroll.sources.work import fresh_work_folder, temporary_work_folder
@@ -49,7 +50,7 @@ def reports(
     """The eight reports by name, each (Key, TotalAmount, Lines)."""
     placed = enrichment.attach_continents(valid, continents, how="inner")
     cancelled = enrichment.attach_continents(cancelled.withColumn("TotalAmount", line_amount()), continents, how="inner")
-    in_year = valid.where((F.col("Country") == ranking_country) & (F.year("InvoiceDate") == ranking_year))
+    in_year = in_country_year(valid, ranking_country, ranking_year)
     return {
         "country_sales": totals_by(valid, "Country"),
         "monthly_stats": totals_by(valid, "YearMonth"),
@@ -72,7 +73,7 @@ def run_delivered_batch(spark: SparkSession, files: DataFrame, continents: DataF
     """
     # A file is decoded by one task; dealing them out by name lets them decode side by side.
     named = files.select(F.col("FileName").alias("path"), F.col("Content").alias("content")).repartition("path")
-    lines = workbooks.decoded_workbooks(named.where("path like '%.xlsx'"), or_fail=True).drop("_file", "_error")
+    lines = workbooks.decoded_workbooks(named.where("path like '%.xlsx'"), or_fail=True).drop("_file", "_error", "_unreadable")
     root = f"{out_folder.rstrip('/')}/reports"
     with temporary_work_folder(spark, "delivered") as work:
         def store_links() -> DataFrame:

@@ -12,7 +12,7 @@ import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoCheckpointFolder(RuntimeError):
@@ -53,6 +53,13 @@ def fresh_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base}/tillroll-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new working folder and read back, for tables that several steps read."""
+    folder = fresh_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def temporary_work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new working folder that is deleted at the end, for tables that no result reads later."""
