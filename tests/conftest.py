@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("invoice_lines", "supplier_links", "country_continents", "continent_points", "line_feed")
+TABLES = ("invoice_lines", "supplier_links", "country_continents", "continent_points", "line_feed", "counter_lines")
 
 
 def data_root() -> str:

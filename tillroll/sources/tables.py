@@ -20,6 +20,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "continent_points": schemas.CONTINENT_POINTS,
     "line_feed": schemas.LINE_FEED,
     "delivered_files": schemas.DELIVERED_FILES,
+    "counter_lines": schemas.INVOICE_LINES,
 }
 
 
@@ -63,3 +64,7 @@ def line_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "delivered_files")
+
+
+def counter_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "counter_lines")
