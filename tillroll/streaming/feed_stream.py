@@ -173,7 +173,7 @@ def start_feed_ingest(
     return writer.start(), ingest
 
 
-def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed batch folders of one output; empty when no batch wrote any."""
     try:
         return spark.read.parquet(path).drop("batch")
@@ -185,28 +185,28 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def landed_records(spark: SparkSession, ingest: FeedIngest) -> DataFrame:
     """The kept records: typed, one per first delivery."""
-    df = _read_parts(spark, ingest.path(RECORDS), schemas.TYPED_FEED.simpleString())
+    df = read_parts(spark, ingest.path(RECORDS), schemas.TYPED_FEED.simpleString())
     return schemas.conform(df, schemas.TYPED_FEED, "landed feed records")
 
 
 def quarantined_values(spark: SparkSession, ingest: FeedIngest) -> DataFrame:
-    return _read_parts(spark, ingest.path(QUARANTINE), schemas.FEED_REJECTS.simpleString())
+    return read_parts(spark, ingest.path(QUARANTINE), schemas.FEED_REJECTS.simpleString())
 
 
 def running_country_sales(spark: SparkSession, ingest: FeedIngest) -> DataFrame:
-    parts = _read_parts(spark, ingest.path(BY_COUNTRY), "Country string, Revenue decimal(38,6)")
+    parts = read_parts(spark, ingest.path(BY_COUNTRY), "Country string, Revenue decimal(38,6)")
     return parts.groupBy("Country").agg(to_money(F.sum("Revenue")).alias("TotalAmount"))
 
 
 def running_monthly_stats(spark: SparkSession, ingest: FeedIngest) -> DataFrame:
-    parts = _read_parts(spark, ingest.path(BY_MONTH), "Month date, Revenue decimal(38,6), Records bigint")
+    parts = read_parts(spark, ingest.path(BY_MONTH), "Month date, Revenue decimal(38,6), Records bigint")
     return parts.groupBy("Month").agg(
         to_money(F.sum("Revenue")).alias("TotalSales"), F.sum("Records").cast("bigint").alias("TransactionCount")
     ).select(month_label("Month").alias("YearMonth"), "TotalSales", "TransactionCount")
 
 
 def running_continent_sales(spark: SparkSession, ingest: FeedIngest) -> DataFrame:
-    parts = _read_parts(spark, ingest.path(BY_CONTINENT), "Continent string, Revenue decimal(38,6)")
+    parts = read_parts(spark, ingest.path(BY_CONTINENT), "Continent string, Revenue decimal(38,6)")
     return parts.groupBy("Continent").agg(to_money(F.sum("Revenue")).alias("TotalAmount"))
 
 
