@@ -11,20 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import tillroll
-from tillroll.functions import not_cancelled, starts_cancelled
-from tillroll.operators.cleaning import complete_lines, distinct_lines
+from tillroll.functions import invoice_month, money_total, not_cancelled, starts_cancelled, to_money
+from tillroll.operators.cleaning import complete_lines, distinct_lines, valid_lines, with_amount
 from tillroll.sources.shipping import ship_package
 
 MATCHED = (
     "InvoiceNo string, StockCode string, CustomerID bigint, Quantity bigint, InvoiceDate timestamp_ntz, "
-    "SaleInvoiceNo string, SaleDate timestamp_ntz, SalePrice double"
+    "UnitPrice double, SaleInvoiceNo string, SaleDate timestamp_ntz, SalePrice double"
 )
 _NO_DATE = np.iinfo("int64").min
 _COLUMNS = ["InvoiceNo", "StockCode", "CustomerID", "Quantity", "InvoiceDate", "UnitPrice"]
 
 
 def match_cancellations(lines: DataFrame) -> DataFrame:
-    """One row per cancelled line, with the sale it reverses or nulls.
+    """One row per cancelled line, with its price and the sale it reverses or nulls.
 
     Per customer and product, cancelled lines are served by time, then invoice
     number, quantity and price.  Each takes its units from the latest sale before
@@ -65,7 +65,7 @@ def _match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 # The smallest is the latest sale, and of equal times the first invoice and price.
                 heappush(left.setdefault(row.Quantity, []), (-date, _nulls_first(row.InvoiceNo), _nulls_first(row.UnitPrice)))
         sales = [sale or (-_NO_DATE, (0,), (0,)) for sale in found]
-        yield batch.iloc[served][["InvoiceNo", "StockCode", "CustomerID", "Quantity", "InvoiceDate"]].reset_index(drop=True).assign(
+        yield batch.iloc[served][_COLUMNS].reset_index(drop=True).assign(
             SaleInvoiceNo=pd.Series([invoice[-1] if invoice[0] else None for _, invoice, _ in sales], dtype=object),
             SaleDate=np.array([-date for date, _, _ in sales], dtype="int64").view("datetime64[us]"),
             SalePrice=pd.Series([price[-1] if price[0] else None for _, _, price in sales], dtype="float64"))
@@ -83,3 +83,14 @@ def _take(left: dict[int, list[tuple]], units: int) -> tuple | None:
     if has > units:
         heappush(left.setdefault(has - units, []), sale)
     return sale
+
+
+def net_sales_by_month(lines: DataFrame) -> DataFrame:
+    """Revenue per month of valid lines, less the cancelled lines that reverse a sale of that month."""
+    valid = with_amount(valid_lines(lines)).select(invoice_month().alias("YearMonth"), F.col("TotalAmount").alias("Sold"))
+    reversed_sales = with_amount(match_cancellations(lines)).where("SaleDate is not null").select(
+        invoice_month("SaleDate").alias("YearMonth"), F.col("TotalAmount").alias("Taken"))
+    months = valid.unionByName(reversed_sales, allowMissingColumns=True).groupBy("YearMonth").agg(
+        money_total("Sold").alias("Revenue"), (-money_total("Taken")).alias("Reversed"))
+    return months.select("YearMonth", to_money("Revenue").alias("Revenue"), to_money("Reversed").alias("Reversed"),
+                         to_money(F.col("Revenue") - F.col("Reversed")).alias("NetRevenue"))

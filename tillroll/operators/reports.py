@@ -489,3 +489,18 @@ def return_rate_by_product(cleaned: DataFrame) -> DataFrame:
         "ReturnRate",
         F.when(F.col("SoldUnits") > 0, F.col("ReturnedUnits").cast("double") / F.col("SoldUnits").cast("double")),
     )
+
+
+def sales_cube(valid: DataFrame) -> DataFrame:
+    """Revenue and line count per country, month and product, with all subtotals; null stands for "all".
+
+    Lines are summed per country, month and product first, so only these sums are
+    repeated for the subtotals.  Lines without a country count only where countries
+    are added up.
+    """
+    finest = valid.groupBy("Country", "YearMonth", "StockCode").agg(
+        money_total("TotalAmount").alias("Amount"), F.count("InvoiceNo").alias("Lines"))
+    cube = finest.cube("Country", "YearMonth", "StockCode").agg(
+        F.sum("Amount").alias("Amount"), F.sum("Lines").alias("Lines"), F.grouping("Country").alias("AllCountries"))
+    return cube.where("AllCountries = 1 or Country is not null").select(
+        "Country", "YearMonth", "StockCode", to_money("Amount").alias("TotalAmount"), F.col("Lines").alias("TransactionCount"))

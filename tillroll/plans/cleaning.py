@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators import cancellations, cleaning, gross
+from tillroll.operators import cancellations, cleaning, gross, names
 from tillroll.plans.sql_parts import WITH_CLEANED
 from tillroll.sources import json_records, sinks, tables
 from tillroll.sources.work import fresh_work_folder
@@ -146,4 +146,15 @@ LEFT JOIN supplier_links s ON s.InvoiceNo = d.InvoiceNo
 
 def match_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     """Every cancelled line with the sale it reverses, to net sales and to find cancellations without one."""
-    return cancellations.match_cancellations(tables.invoice_lines(spark, folder))
+    return cancellations.match_cancellations(tables.invoice_lines(spark, folder)).drop("UnitPrice")
+
+
+def net_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with every cancelled line taken off the month of the sale it reverses."""
+    return cancellations.net_sales_by_month(tables.invoice_lines(spark, folder))
+
+
+def misspelt_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries and products typed at the counters that nobody knows, with the known name most likely meant."""
+    return names.misspelt_names(
+        tables.counter_lines(spark, folder), tables.country_continents(spark, folder), tables.invoice_lines(spark, folder))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import planning
+from tillroll.operators import baskets, planning, reach
 from tillroll.plans.sales import valid_lines
 from tillroll.plans.sql_parts import WITH_CLEANED
 from tillroll.sources import tables
+from tillroll.sources.work import fresh_work_folder
 
 
 def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +51,20 @@ WHERE a.StockCode = p.StockCode AND b.StockCode = p.OtherStockCode AND p.Baskets
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Units expected next month per product, with a forecast of the last known month as a check."""
     return planning.product_demand_forecast(valid_lines(spark, folder))
+
+
+def product_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of three or more products often sold on one invoice at the counters, for gift sets."""
+    return baskets.product_bundles(tables.counter_lines(spark, folder))
+
+
+def next_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that many card holders buy one after another on different days, for timely offers."""
+    return baskets.next_purchases(tables.counter_lines(spark, folder))
+
+
+def customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many different customers bought per country and month, quarter, year and in all."""
+    summaries = fresh_work_folder(spark, "customer-summaries")
+    reach.store_customer_summaries(tables.invoice_lines(spark, folder), summaries)
+    return reach.customer_reach(spark, summaries)

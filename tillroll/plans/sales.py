@@ -258,3 +258,14 @@ FROM (
     FROM cleaned GROUP BY StockCode)
 WHERE s > 0 OR r > 0
 """
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and line counts for every mix of country, month and product, with all subtotals."""
+    return reports.sales_cube(valid_lines(spark, folder))
+
+
+SALES_CUBE_SQL = WITH_CLEANED + f"""
+SELECT Country, YearMonth, StockCode, {money('TotalAmount')} AS TotalAmount, count(InvoiceNo) AS TransactionCount
+FROM valid GROUP BY CUBE (Country, YearMonth, StockCode) HAVING grouping(Country) = 1 OR Country IS NOT NULL
+"""
