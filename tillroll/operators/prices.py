@@ -34,19 +34,22 @@ def usual_prices(prices: np.ndarray, change_cost: int = CHANGE_COST) -> np.ndarr
     the cheapest course wins.  Of equally cheap ones it is the one that is higher
     where they first differ.
     """
-    levels, paid = np.unique(prices, return_inverse=True)
-    # From the last day back: the cost of the days to come for each price that may be usual today.
-    costs = np.zeros((len(prices) + 1, len(levels)), np.int64)
-    for day in range(len(prices) - 1, -1, -1):
-        ahead = costs[day + 1]
-        costs[day] = np.minimum(ahead, ahead.min() + change_cost) + 1
-        costs[day, paid[day]] -= 1
-    usual, change = np.empty(len(prices), np.int64), np.zeros(len(levels), np.int64)
-    for day in range(len(prices)):
-        total = costs[day] + change
-        usual[day] = len(levels) - 1 - total[::-1].argmin()
-        change = np.where(np.arange(len(levels)) == usual[day], 0, change_cost)
-    return levels[usual]
+    # A change amid days of one price never wins, so each run of equal prices is one step.
+    first = np.flatnonzero(np.r_[True, prices[1:] != prices[:-1]])
+    days = np.diff(np.r_[first, len(prices)])
+    levels, paid = np.unique(prices[first], return_inverse=True)
+    # From the last run back: the cost of the days to come for each price that may be usual now.
+    costs = np.zeros((len(first) + 1, len(levels)), np.int64)
+    for run in range(len(first) - 1, -1, -1):
+        ahead = costs[run + 1]
+        costs[run] = np.minimum(ahead, ahead.min() + change_cost) + days[run]
+        costs[run, paid[run]] -= days[run]
+    usual, change = np.empty(len(first), np.int64), np.zeros(len(levels), np.int64)
+    for run in range(len(first)):
+        total = costs[run] + change
+        usual[run] = len(levels) - 1 - total[::-1].argmin()
+        change = np.where(np.arange(len(levels)) == usual[run], 0, change_cost)
+    return levels[np.repeat(usual, days)]
 
 
 def price_changes(lines: DataFrame, change_cost: int = CHANGE_COST) -> DataFrame:
