@@ -1,5 +1,7 @@
 """Secrets in texts.  All credentials here are made up for the tests."""
 
+import random
+
 from tillroll.llm.secrets import base_spans, find_secrets, linked_spans
 
 
@@ -52,3 +54,24 @@ def test_rows_without_text_have_no_findings(spark):
     found = find_secrets(docs, output="found").collect()
     assert [[(s.kind, s.start, s.end, s.linked) for s in r.found] for r in found] == [[], [], [("assign", 0, 15, False)]]
     assert find_secrets(docs.limit(0)).collect() == []
+
+
+def test_links_are_those_of_trying_all_parts():
+    pick = random.Random(6)
+    for _ in range(300):
+        text, placed, scope = "", [], 0
+        for _ in range(pick.choice([3, 6, 12])):
+            kind, part = pick.choice([
+                ("identifier", f"login: bot{pick.randrange(9999):04}"), ("weak_secret", f"Zk39dLq0PwXv71Tt{pick.randrange(99):02}"),
+                ("endpoint", f"https://db{pick.randrange(9)}.example.com/x"), (None, "word " * pick.choice([1, 20, 50])), (None, "\n")])
+            if kind:
+                placed.append((kind, len(text), len(text) + len(part), scope))
+            scope += part == "\n"
+            text += part + "\n"
+        expected = set()
+        for _, a, b, scope in (p for p in placed if p[0] == "weak_secret"):
+            near = [[(max(a - end, start - b), start, (kind, start, end)) for kind, start, end, at in placed
+                     if kind == wanted and at == scope and start >= a - 300 and end <= b + 300] for wanted in ("identifier", "endpoint")]
+            if all(near):
+                expected |= {("weak_secret", a, b), *(min(found)[2] for found in near)}
+        assert {s[:3] for s in linked_spans(text, [])} == expected
