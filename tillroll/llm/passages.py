@@ -34,7 +34,8 @@ _LAST = np.iinfo(np.int64).max
 
 def _word_hashes(text: str | None) -> np.ndarray:
     """Two independent hashes per word, a row each."""
-    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, plain_words(text))), np.uint64).reshape(-1, 2).T
+    digests = b"".join(map(xxhash.xxh3_128_digest, plain_words(text)))
+    return np.ascontiguousarray(np.frombuffer(digests, np.uint64).reshape(-1, 2).T)
 
 
 def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
