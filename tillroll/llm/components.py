@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import stored, successive_tables
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,14 +16,15 @@ def components(links: DataFrame) -> DataFrame:
     after about log(n) rounds.  Every round is written to shared storage.  A link
     with a null end, or from a node to itself, is left out.
     """
-    links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while (now := _state(links)) != before:
-        before = now
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = stored(_to_smallest(_to_smallest(both, larger=True), larger=False), "links")
-    roots = links.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("root"))
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+    with successive_tables(links.sparkSession, "links") as keep:
+        links = keep(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        before = None
+        while (now := _state(links)) != before:
+            before = now
+            both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            links = keep(_to_smallest(_to_smallest(both, larger=True), larger=False))
+        roots = links.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("root"))
+        return stored(links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots), "roots")
 
 
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:

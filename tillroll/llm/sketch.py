@@ -96,8 +96,11 @@ def repeated_cells(texts: DataFrame, hashes_of: Callable[[str | None], np.ndarra
 
 def may_repeat(hashes: np.ndarray, bits: list[np.ndarray], cell_bits: int = CELL_BITS) -> np.ndarray:
     """Which hashes may occur in more than one text; false only where that's certain."""
-    found = np.ones(len(hashes), bool)
+    found = np.arange(len(hashes))
     for row, marks in enumerate(bits):
-        cells = _cells(hashes, row, cell_bits)
-        found &= (marks[cells >> np.uint32(3)] >> (7 - (cells & np.uint32(7))).astype(np.uint8) & 1).astype(bool)
-    return found
+        # Looking up cells costs most, so what one row rules out isn't looked up in the next.
+        cells = _cells(hashes[found], row, cell_bits)
+        found = found[(marks[cells >> np.uint32(3)] >> (7 - (cells & np.uint32(7))).astype(np.uint8) & 1).astype(bool)]
+    result = np.zeros(len(hashes), bool)
+    result[found] = True
+    return result
