@@ -3,8 +3,9 @@
 ``STAGES`` are applied in order.  Each function takes (spark, docs, folder), where
 ``docs`` is what the stage before left of the documents and ``folder`` holds the
 tables ``labels`` and ``benchmark``.  All but the last return documents with their
-own columns; the last one adds the token ids and their count.  ``run`` stores each stage's result under the session's checkpoint folder
-and reads it back, so a lost executor never costs more than one stage.
+own columns; the last one adds the token ids and their count.  ``run`` stores each
+stage's result under the session's checkpoint folder and reads it back, so a lost
+executor never costs more than one stage.  It is deleted once the next one is there.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, decontaminate, exact_dedup, near_duplicates, queries, toxicity
-from tillroll.llm.tables import corpus_table, free_name, prepare_tasks, stored
+from tillroll.llm.tables import corpus_table, free_name, prepare_tasks, stored, successive_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +62,8 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``."""
-    docs = corpus_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    docs, (*early, (last, last_stage)) = corpus_table(spark, folder, "documents"), STAGES
+    with successive_tables(spark, "pipeline") as keep:
+        for _, stage in early:
+            docs = keep(stage(spark, docs, folder))
+        return stored(last_stage(spark, docs, folder), last)
