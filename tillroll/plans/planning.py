@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, planning, reach
+from tillroll.operators import baskets, planning, reach, suggestions
 from tillroll.plans.sales import valid_lines
 from tillroll.plans.sql_parts import WITH_CLEANED
 from tillroll.sources import tables
-from tillroll.sources.work import fresh_work_folder
+from tillroll.sources.work import fresh_work_folder, stored
+
+log = logging.getLogger(__name__)
 
 
 def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +73,27 @@ def customer_reach(spark: SparkSession, folder: str) -> DataFrame:
     summaries = fresh_work_folder(spark, "customer-summaries")
     reach.store_customer_summaries(tables.invoice_lines(spark, folder), summaries)
     return reach.customer_reach(spark, summaries)
+
+
+def product_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products that each card holder hasn't bought yet but may like.
+
+    Run 'current' draws on all purchases.  Run 'backtest' leaves out the last 90 days;
+    how many of its products were bought in those days is logged, beside the same for
+    the most-bought products.
+    """
+    bought = suggestions.first_purchases(tables.counter_lines(spark, folder))
+    earlier = stored(suggestions.earlier_purchases(bought), "earlier-purchases")
+    backtest = stored(suggestions.suggested_products(earlier), "suggestions")
+    for row in suggestions.suggestion_hits(bought, earlier, backtest).collect():
+        log.info("%s: %d of %d products suggested to %d customers were bought later", row.Method, row.Hits, row.Suggested, row.Customers)
+    runs = {"current": suggestions.suggested_products(bought), "backtest": backtest}
+    current, past = (rows.select(F.lit(run).alias("Run"), "CustomerID", "Rank", "StockCode") for run, rows in runs.items())
+    return current.unionByName(past)
+
+
+def suggestion_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many suggested products were bought in the last 90 days, beside the same for the most-bought products."""
+    bought = suggestions.first_purchases(tables.counter_lines(spark, folder))
+    earlier = stored(suggestions.earlier_purchases(bought), "earlier-purchases")
+    return suggestions.suggestion_hits(bought, earlier, suggestions.suggested_products(earlier))
