@@ -222,3 +222,10 @@ def test_cleaning_an_empty_table(spark):
     lines_df(spark, []).write.mode("overwrite").parquet(os.path.join(folder, "invoice_lines.parquet"))
     out = clean_transactions(spark, folder)
     assert out.count() == 0 and out.columns[-1] == "Side"
+
+
+def test_the_stored_export_is_compressed(spark, tiny_folder):
+    from tillroll.plans.cleaning import enriched_transactions
+
+    files = enriched_transactions(spark, tiny_folder).inputFiles()
+    assert files and all(f.endswith(".json.gz") for f in files)

@@ -122,7 +122,7 @@ FROM invoice_lines GROUP BY ALL HAVING count(*) >= 2
 
 def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw lines with Continent and every exactly matching supplier attached."""
-    distinct = cleaning.distinct_lines(tables.invoice_lines(spark, folder))
+    distinct = cleaning.distinct_lines_by_invoice(tables.invoice_lines(spark, folder))
     return gross.enriched_lines(
         distinct, tables.country_continents(spark, folder), tables.supplier_links(spark, folder)
     )
@@ -131,7 +131,7 @@ def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the semi-cleaned export as JSON records and return it as read back."""
     out = fresh_work_folder(spark, "enriched")
-    sinks.write_json_records(enriched_lines(spark, folder), out)
+    sinks.write_json_records(enriched_lines(spark, folder), out, "gzip")
     return json_records.read_json_records(spark, out, array_files=False)
 
 
