@@ -81,11 +81,11 @@ def as_rows(section_of: Mapping[str, DataFrame], key: Mapping[str, str | None])
 def dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     """Write the semi-cleaned export, then refresh the dashboard from it; all views as rows."""
     work = fresh_work_folder(spark, "dashboard")
-    distinct = cleaning.distinct_lines(tables.invoice_lines(spark, folder))
+    distinct = cleaning.distinct_lines_by_invoice(tables.invoice_lines(spark, folder))
     enriched = gross.enriched_lines(
         distinct, tables.country_continents(spark, folder), tables.supplier_links(spark, folder)
     )
-    sinks.write_json_records(enriched, f"{work}/enriched")
+    sinks.write_json_records(enriched, f"{work}/enriched", "gzip")
     stored = json_records.read_json_records(spark, f"{work}/enriched", array_files=False)
     views = refresh_dashboard(stored, tables.continent_points(spark, folder))
     monthly = views.monthly_series.withColumn("InvoiceDate", F.col("InvoiceDate").cast("string"))
