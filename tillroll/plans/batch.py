@@ -83,7 +83,7 @@ def store_exports(
     processed_path, enriched_path = f"{out}/processed", f"{out}/enriched"
     step(
         "de-duplicate lines",
-        lambda: cleaning.distinct_lines(lines).write.mode("overwrite").parquet(distinct_path),
+        lambda: cleaning.distinct_whole_lines(lines).write.mode("overwrite").parquet(distinct_path),
     )
     distinct = tables.read_parquet_table(spark, distinct_path, schemas.INVOICE_LINES, "distinct lines")
     step(
@@ -92,7 +92,7 @@ def store_exports(
     )
     step(
         "write semi-cleaned export",
-        lambda: sinks.write_json_records(gross.enriched_lines(distinct, continents, links), enriched_path),
+        lambda: sinks.write_json_records(gross.enriched_lines(distinct, continents, links), enriched_path, "gzip"),
     )
     return Exports(
         processed=tables.read_parquet_table(spark, processed_path, schemas.PROCESSED, "processed table"),
