@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from tillroll.plans import continents, dashboard, feed, sales, suppliers
+from tillroll.plans import cleaning, continents, dashboard, feed, sales, suppliers
 
 
 def plan_of(df) -> str:
@@ -87,3 +87,19 @@ def test_no_report_plans_a_cross_join(spark, tiny_folder):
                 assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, attr
                 checked += 1
     assert checked > 40
+
+
+def test_lines_are_shuffled_once_for_copies_and_suppliers(spark, tiny_folder):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for report in (suppliers.valid_lines_with_suppliers, suppliers.unmatched_invoices):
+            # One shuffle of the lines and one of the supplier rows.
+            assert plan_of(report(spark, tiny_folder)).count("Arguments: hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_copies_are_looked_for_after_the_shuffle(spark, tiny_folder):
+    tree = plan_of(cleaning.duplicate_line_groups(spark, tiny_folder)).split("\n\n")[0]
+    assert tree.rindex("HashAggregate") < tree.index("Exchange")
