@@ -80,7 +80,8 @@ def gross_totals(
     join directly, saving a shuffle that would not reduce anything.
     """
     names = [n for n, _ in groups]
-    lines = positive_lines(distinct).select("InvoiceNo", "TotalSales", *[e.alias(n) for n, e in groups])
+    keys = [c for c in ("InvoiceNo", enrichment.INVOICE_KEY) if c in distinct.columns]
+    lines = positive_lines(distinct).select(*keys, "TotalSales", *[e.alias(n) for n, e in groups])
     copies = enrichment.supplier_copies(links)
     if per_invoice_first:
         per_invoice = lines.groupBy("InvoiceNo", *names).agg(money_total("TotalSales").alias("Sales"))

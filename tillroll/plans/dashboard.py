@@ -18,10 +18,14 @@ def _distinct(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.distinct_lines(tables.invoice_lines(spark, folder))
 
 
+def _distinct_by_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.distinct_lines_by_invoice(tables.invoice_lines(spark, folder))
+
+
 def gross_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per gross line copy with Continent, Fournisseur and TotalSales."""
     return gross.gross_sales_lines(
-        _distinct(spark, folder), tables.country_continents(spark, folder), tables.supplier_links(spark, folder)
+        _distinct_by_invoice(spark, folder), tables.country_continents(spark, folder), tables.supplier_links(spark, folder)
     )
 
 
@@ -47,7 +51,7 @@ FROM gross WHERE Continent IS NOT NULL GROUP BY Continent
 
 def gross_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Gross sales per stock code and normalised description."""
-    return gross.gross_product_sales(_distinct(spark, folder), tables.supplier_links(spark, folder))
+    return gross.gross_product_sales(_distinct_by_invoice(spark, folder), tables.supplier_links(spark, folder))
 
 
 GROSS_PRODUCT_SALES_SQL = WITH_GROSS + f"""
@@ -58,7 +62,7 @@ FROM gross WHERE StockCode IS NOT NULL AND Description IS NOT NULL GROUP BY Stoc
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the highest gross sales, with labels."""
-    return gross.top_products(_distinct(spark, folder), tables.supplier_links(spark, folder))
+    return gross.top_products(_distinct_by_invoice(spark, folder), tables.supplier_links(spark, folder))
 
 
 TOP_PRODUCTS_SQL = WITH_GROSS + f"""
