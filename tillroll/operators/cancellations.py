@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import tillroll
 from tillroll.functions import invoice_month, money_total, not_cancelled, starts_cancelled, to_money
-from tillroll.operators.cleaning import complete_lines, distinct_lines, valid_lines, with_amount
+from tillroll.operators.cleaning import complete_lines, distinct_whole_lines, processed_from_distinct, with_amount
 from tillroll.sources.shipping import ship_package
 
 MATCHED = (
@@ -33,7 +33,7 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     only products that the customer cancelled at all are gathered.  They pass by
     in order of time, and only sales with units left are held.
     """
-    kept = complete_lines(distinct_lines(lines)).select(*_COLUMNS)
+    kept = complete_lines(distinct_whole_lines(lines)).select(*_COLUMNS)
     cancelled = kept.where(starts_cancelled() & (F.col("Quantity") < 0))
     sales = kept.where(not_cancelled() & (F.col("Quantity") > 0))
     reversed_at_all = cancelled.select("CustomerID", "StockCode").distinct()
@@ -87,7 +87,7 @@ def _take(left: dict[int, list[tuple]], units: int) -> tuple | None:
 
 def net_sales_by_month(lines: DataFrame) -> DataFrame:
     """Revenue per month of valid lines, less the cancelled lines that reverse a sale of that month."""
-    valid = with_amount(valid_lines(lines)).select(invoice_month().alias("YearMonth"), F.col("TotalAmount").alias("Sold"))
+    valid = processed_from_distinct(distinct_whole_lines(lines)).select("YearMonth", F.col("TotalAmount").alias("Sold"))
     reversed_sales = with_amount(match_cancellations(lines)).where("SaleDate is not null").select(
         invoice_month("SaleDate").alias("YearMonth"), F.col("TotalAmount").alias("Taken"))
     months = valid.unionByName(reversed_sales, allowMissingColumns=True).groupBy("YearMonth").agg(
