@@ -80,3 +80,10 @@ def test_repeated_products_and_support_at_the_limit(spark):
 def test_an_empty_table(spark):
     for report in (baskets.product_bundles, baskets.next_purchases):
         assert report(made_up(spark, [])).collect() == []
+
+
+def test_only_products_that_can_be_in_a_bundle_are_searched(spark):
+    # Made-up baskets: A, B and C are bought together twice, the others once.
+    rows = [("1", list("ABCX")), ("2", list("ABCY")), ("3", list("AWZ")), ("4", list("BZ"))]
+    linked = baskets.linked_baskets(spark.createDataFrame(rows, "InvoiceNo string, items array<string>"), 2)
+    assert {(r.InvoiceNo, "".join(sorted(r["items"]))) for r in linked.collect()} == {("1", "ABC"), ("2", "ABC")}

@@ -18,19 +18,41 @@ def product_bundles(lines: DataFrame, min_support: float = BUNDLE_SUPPORT, least
     """Sets of ``least_products`` or more products that at least ``min_support`` of all baskets hold.
 
     A basket is what was sold on one invoice.  Frequent sets come from FP-growth,
-    which sends each task the parts of baskets that end in its products.
+    which sends each task the parts of baskets that end in its products.  It gets
+    only what can be part of a set (``linked_baskets``).
     """
     sold = lines.where("InvoiceNo is not null and Quantity > 0").select("InvoiceNo", "StockCode")
-    baskets = stored(sold.groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items")).select("items"), "bundles")
+    baskets = stored(sold.groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items")), "bundles")
     total = baskets.count()
-    # Support as the middle between two counts, so that rounding can't move the limit by one.
     least = next(n for n in range(max(1, ceil(min_support * total) - 1), total + 3) if n / max(total, 1) >= min_support)
-    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(baskets).freqItemsets
+    if least_products > 1:
+        baskets = stored(linked_baskets(baskets, least).where(F.size("items") >= least_products), "linked-baskets")
+    # Support as the middle between two counts, so that rounding can't move the limit by one.
+    support = min(1.0, (least - 0.5) / max(baskets.count(), 1))
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets.where(F.col("freq") >= least)
     return found.where(F.size("items") >= least_products).select(
         F.array_join(F.array_sort("items"), " + ").alias("Products"), F.size("items").alias("Size"), F.col("freq").alias("Baskets"),
         (F.col("freq") / F.lit(max(total, 1))).alias("Support"))
 
 
+def linked_baskets(baskets: DataFrame, least: int) -> DataFrame:
+    """(InvoiceNo, items) with only those products that ``least`` baskets hold together with another one of the basket.
+
+    All products of a frequent set are frequent in pairs, so no such set loses a
+    basket.  Both lists of what is frequent are short, however many baskets there
+    are: their length is limited by the size of a basket and the support.
+    """
+    one = baskets.select("InvoiceNo", "items", F.explode("items").alias("One"))
+    often = F.broadcast(one.groupBy("One").count().where(F.col("count") >= least).select("One"))
+    others = F.explode(F.filter("items", lambda item: item > F.col("One"))).alias("Other")
+    pairs = one.join(often, "One", "left_semi").select("InvoiceNo", "One", others).join(
+        often.withColumnRenamed("One", "Other"), "Other", "left_semi")
+    together = F.broadcast(pairs.groupBy("One", "Other").count().where(F.col("count") >= least))
+    linked = pairs.join(together, ["One", "Other"], "left_semi")
+    return linked.select("InvoiceNo", F.explode(F.array("One", "Other")).alias("item")).groupBy("InvoiceNo").agg(
+        F.collect_set("item").alias("items"))
+
+
 def next_purchases(lines: DataFrame, min_support: float = SEQUENCE_SUPPORT) -> DataFrame:
     """Sequences of two or more products that at least ``min_support`` of all customers buy on one day after another.
 
