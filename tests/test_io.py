@@ -229,3 +229,20 @@ def test_the_stored_export_is_compressed(spark, tiny_folder):
 
     files = enriched_transactions(spark, tiny_folder).inputFiles()
     assert files and all(f.endswith(".json.gz") for f in files)
+
+
+def test_sheets_are_read_without_building_elements(monkeypatch):
+    # A made-up sheet: text in runs with a reading aid, a gap, cells without references, an empty row.
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    related = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    package = "http://schemas.openxmlformats.org/package/2006/relationships"
+    runs = "<is><r><t>A &amp; </t></r><r><t>B</t></r><rPh><t>aid</t></rPh></is>"
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{related}"><sheets><sheet name="S" r:id="r1"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{package}"><Relationship Id="r1" Target="s.xml"/></Relationships>')
+        zf.writestr("xl/s.xml", f"""<x:worksheet xmlns:x="{main}" xmlns="{main}"><sheetData>
+            <row><c r="A1" t="inlineStr">{runs}</c><c r="C1" t="b"><v>1</v></c></row><row/>
+            <row><c><v>2</v></c><c t="e"><v>#N/A</v></c><c t="str"><v>x_x000B_</v></c></row></sheetData></x:worksheet>""")
+    monkeypatch.setattr(workbooks.ElementTree, "iterparse", None)
+    assert list(workbooks.sheet_rows(content.getvalue())) == [["A & B", None, True], [], [2.0, None, "x\x0b"]]
