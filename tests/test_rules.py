@@ -271,3 +271,11 @@ def test_no_sale_is_reversed_beyond_its_quantity(spark, small_folder):
         F.col("UnitPrice").alias("SalePrice")).agg(F.sum("Quantity").alias("sold"))
     assert taken.count() > 50
     assert taken.join(sold, keys, "left").where("sold is null or -taken > sold").count() == 0
+
+
+@pytest.mark.parametrize("dealt", [cleaning.distinct_whole_lines, cleaning.distinct_lines_by_invoice, cleaning.by_invoice_time])
+def test_no_task_gets_most_of_a_large_table(spark, monkeypatch, dealt):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10, raising=False)
+    lines = dealt(lines_df(spark, [line(inv=str(n)) for n in range(2000)]))
+    per_task = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) < 50
