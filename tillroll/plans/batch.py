@@ -92,7 +92,8 @@ def store_exports(
     )
     step(
         "write semi-cleaned export",
-        lambda: sinks.write_json_records(gross.enriched_lines(distinct, continents, links), enriched_path, "gzip"),
+        lambda: sinks.write_json_records(
+            gross.enriched_lines(cleaning.by_invoice(distinct), continents, links), enriched_path, "gzip"),
     )
     return Exports(
         processed=tables.read_parquet_table(spark, processed_path, schemas.PROCESSED, "processed table"),
