@@ -56,6 +56,11 @@ def enriched_lines(distinct: DataFrame, continents: DataFrame, links: DataFrame)
     )
 
 
+def export_rows(supplied: DataFrame, continents: DataFrame) -> DataFrame:
+    """``enriched_lines`` for distinct lines that have their suppliers already."""
+    return enrichment.attach_continents(supplied, continents).select(*LINE_COLUMNS, "Continent", "Fournisseur")
+
+
 def gross_sales_lines(distinct: DataFrame, continents: DataFrame, links: DataFrame) -> DataFrame:
     """One row per gross line copy, with Continent, Fournisseur and TotalSales."""
     lines = positive_lines(distinct)

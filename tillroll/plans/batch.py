@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators import cleaning, gross, reports
+from tillroll.operators import cleaning, enrichment, gross, reports
 from tillroll.sources import inputs, sinks, tables
 from tillroll.sources.work import fresh_work_folder, temporary_work_folder
 
@@ -76,16 +76,20 @@ def store_exports(
 ) -> Exports:
     """De-duplicate the lines once, and write the processed table and the semi-cleaned export from them.
 
-    The distinct lines stay in ``work_folder``, which ``cancelled`` reads.
+    The distinct lines stay in ``work_folder``, which ``cancelled`` reads.  They are stored with
+    their suppliers already attached, so the export needs no second shuffle of all lines.
     """
-    distinct_path = f"{work_folder.rstrip('/')}/distinct_lines"
+    lines_path = f"{work_folder.rstrip('/')}/distinct_lines"
     out = out_folder.rstrip("/")
     processed_path, enriched_path = f"{out}/processed", f"{out}/enriched"
-    step(
-        "de-duplicate lines",
-        lambda: cleaning.distinct_whole_lines(lines).write.mode("overwrite").parquet(distinct_path),
-    )
-    distinct = tables.read_parquet_table(spark, distinct_path, schemas.INVOICE_LINES, "distinct lines")
+
+    def distinct_with_suppliers() -> DataFrame:
+        supplied = enrichment.attach_numbered_suppliers(cleaning.distinct_lines_by_invoice(lines), links)
+        supplied.write.mode("overwrite").parquet(lines_path)
+        return spark.read.schema(supplied.schema).parquet(lines_path)
+
+    supplied = step("de-duplicate lines", distinct_with_suppliers)
+    distinct = enrichment.without_supplier_copies(supplied)
     step(
         "write processed table",
         lambda: sinks.write_processed(cleaning.processed_from_distinct(distinct), processed_path),
@@ -93,7 +97,7 @@ def store_exports(
     step(
         "write semi-cleaned export",
         lambda: sinks.write_json_records(
-            gross.enriched_lines(cleaning.by_invoice(distinct), continents, links), enriched_path, "gzip"),
+            gross.export_rows(supplied, continents), enriched_path, "gzip", cleaning.LINES_PER_TASK),
     )
     return Exports(
         processed=tables.read_parquet_table(spark, processed_path, schemas.PROCESSED, "processed table"),

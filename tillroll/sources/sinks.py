@@ -34,13 +34,15 @@ def json_record_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def write_json_records(df: DataFrame, path: str, compression: str = "none") -> None:
+def write_json_records(
+    df: DataFrame, path: str, compression: str = "none", records_per_file: int = RECORDS_PER_FILE
+) -> None:
     """Write JSON records, one object per line and file part, with null fields written out.
 
     Line-delimited parts are written in parallel and read back in parallel.  As each
     record repeats every name, ``compression`` ('gzip') saves nine tenths of the space.  A
-    compressed part is read by one task, so parts are kept small.
+    compressed part is read by one task, so parts hold at most ``records_per_file``.
     ``json_records.read_json_records`` also reads files that hold one array.
     """
     records = json_record_columns(df).write.mode("overwrite").option("ignoreNullFields", False)
-    records.option("compression", compression).option("maxRecordsPerFile", RECORDS_PER_FILE).json(path)
+    records.option("compression", compression).option("maxRecordsPerFile", records_per_file).json(path)
